@@ -4,11 +4,13 @@ Jobs never create their own session; the caller owns it.  ``local_session`` is a
 convenience for tests and command-line runs on one machine.  ``work_dir`` names the
 shared folder where jobs write intermediate tables and streaming checkpoints: it is
 ``spark.checkpoint.dir`` of the session, which on a cluster must point at shared
-storage (HDFS, S3, ...), never at a machine-local folder.
+storage (HDFS, S3, ...), never at a machine-local folder.  Only a local-mode session
+without the setting gets a folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,6 +28,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
@@ -38,6 +41,11 @@ def work_dir(spark: SparkSession) -> str:
     if not path:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own disk is it.
+        path = tempfile.mkdtemp(prefix="paylens-work-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before running jobs"

@@ -1,0 +1,173 @@
+"""A keyed Parquet table with atomic upserts.
+
+Parquet has no MERGE.  This table keeps its rows in partition folders (for example one
+per month) and a small manifest naming the folder that currently holds each partition.
+An upsert rewrites only the partitions its batch touches, into a new folder, and then
+publishes a new manifest version with one file create.  Until that create succeeds
+readers keep seeing the previous version, so a load that stops midway leaves the table
+whole; running the load again gives the same table.
+
+Readers open only the partitions they need (a month range, say) and, because rows are
+range-partitioned and sorted by key inside each partition, Parquet row-group statistics
+let a key filter skip most of the remaining data.
+
+File-system calls go through the Hadoop FileSystem of the session, so the table lives
+on whatever shared storage the path names (HDFS, S3, a local folder in tests).
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+PART = "partition_key"
+
+
+class KeyedTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+        files_per_partition: int = 4,
+    ):
+        """``keys`` identify a row; ``partition_by`` names a string column that splits the
+        table (None keeps one partition); rows are sorted by ``keys`` within files."""
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.partition_by = partition_by
+        self.files_per_partition = files_per_partition
+        jvm = spark._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._io = jvm.org.apache.commons.io.IOUtils
+
+    # ---------------------------------------------------------------- manifest
+
+    def _manifest_dir(self):
+        return self._Path(f"{self.root}/_manifest")
+
+    def _versions(self) -> list[int]:
+        d = self._manifest_dir()
+        if not self._fs.exists(d):
+            return []
+        out = []
+        for st in self._fs.listStatus(d):
+            name = st.getPath().getName()
+            if name.startswith("v") and name.endswith(".json"):
+                out.append(int(name[1:-5]))
+        return sorted(out)
+
+    def manifest(self) -> dict | None:
+        versions = self._versions()
+        if not versions:
+            return None
+        path = self._Path(f"{self.root}/_manifest/v{versions[-1]:010d}.json")
+        stream = self._fs.open(path)
+        try:
+            return json.loads(self._io.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _publish(self, manifest: dict) -> None:
+        """Publish a manifest version with one create that refuses to overwrite, so two
+        writers cannot both publish the same version."""
+        name = f"v{manifest['version']:010d}.json"
+        tmp = self._Path(f"{self.root}/_manifest/.{name}.{uuid.uuid4().hex}")
+        final = self._Path(f"{self.root}/_manifest/{name}")
+        out = self._fs.create(tmp, False)
+        try:
+            out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
+        if not self._fs.rename(tmp, final):
+            self._fs.delete(tmp, False)
+            raise RuntimeError(f"another writer published {final}")
+
+    def exists(self) -> bool:
+        return self.manifest() is not None
+
+    # ---------------------------------------------------------------- reads
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The table, or only the named partitions of it."""
+        m = self.manifest()
+        if m is None:
+            raise FileNotFoundError(f"no table at {self.root}")
+        schema = StructType.fromJson(json.loads(m["schema"]))
+        chosen = m["partitions"] if partitions is None else {
+            p: m["partitions"][p] for p in partitions if p in m["partitions"]
+        }
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.root}/{rel}" for _, rel in sorted(chosen.items())]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def partitions(self) -> list[str]:
+        m = self.manifest()
+        return sorted(m["partitions"]) if m else []
+
+    def last_tag(self) -> str | None:
+        m = self.manifest()
+        return m.get("tag") if m else None
+
+    # ---------------------------------------------------------------- writes
+
+    def _part_col(self):
+        if self.partition_by is None:
+            return F.lit("all")
+        return F.col(self.partition_by).cast("string")
+
+    def upsert(self, batch: DataFrame, tag: str | None = None) -> None:
+        """Replace the row of every key in ``batch`` by the batch's row and keep all other
+        rows.  ``batch`` must hold each key once.  ``tag`` is stored in the manifest
+        (streaming sinks use the batch id to recognise a replayed batch)."""
+        m = self.manifest()
+        version = (m["version"] + 1) if m else 1
+        cols = batch.columns
+        # The batch is read twice (its partitions, then the rows); keep it cached.
+        staged = batch.withColumn(PART, self._part_col()).persist()
+        touched = [r[0] for r in staged.select(PART).distinct().collect()]
+        if m is not None:
+            if list(m["columns"]) != cols:
+                staged = staged.select(*m["columns"], PART)
+                cols = list(m["columns"])
+            kept = self.read([p for p in touched if p in m["partitions"]])
+            kept = kept.withColumn(PART, self._part_col()).join(
+                staged.select(*self.keys), self.keys, "left_anti"
+            )
+            merged = kept.unionByName(staged)
+            schema = m["schema"]
+        else:
+            merged = staged
+            schema = batch.schema.json()
+        load = f"loads/{uuid.uuid4().hex}"
+        if touched:
+            (
+                merged.repartitionByRange(
+                    max(1, len(touched)) * self.files_per_partition, PART, *self.keys
+                )
+                .sortWithinPartitions(PART, *self.keys)
+                .write.partitionBy(PART)
+                .parquet(f"{self.root}/{load}")
+            )
+        staged.unpersist()
+        parts = dict(m["partitions"]) if m else {}
+        for p in touched:
+            parts[p] = f"{load}/{PART}={p}"
+        self._publish(
+            {
+                "version": version,
+                "columns": cols,
+                "schema": schema,
+                "partitions": parts,
+                "tag": tag,
+            }
+        )

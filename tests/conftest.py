@@ -50,6 +50,7 @@ def spark():
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="paylens-test-"))
     session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     session.sparkContext.setLogLevel("ERROR")
+    session.conf.set("spark.sql.maxMetadataStringLength", "4000")
     yield session
 
 
