@@ -303,9 +303,27 @@ def shop_scorecard(shops: DataFrame, pays: DataFrame, as_of: str = DEFAULT_AS_OF
     )
 
 
+def normalize_shops(shops: DataFrame) -> DataFrame:
+    """Typed, cleaned shop dimension: null numbers become 0; text is trimmed of
+    characters at or below U+0020 and an empty result becomes null.  Idempotent."""
+    ints = {"location_id", "per_pay", "score", "comment_cnt", "shop_level"}
+    return shops.select(
+        "shop_id",
+        *[
+            F.coalesce(F.col(c), F.lit(0)).alias(c) if c in ints else blank_to_null(c).alias(c)
+            for c in tables.SHOP_COLUMNS[1:]
+        ],
+    )
+
+
 # ---------------------------------------------------------------- queries over a folder
 
 
+def run_normalize_shops(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize_shops(tables.shops(spark, folder))
+
+
+
 def run_top_shops_avg_daily(spark: SparkSession, folder: str) -> DataFrame:
     return top_shops_avg_daily(tables.shops(spark, folder), tables.payments(spark, folder))
 
@@ -516,3 +534,11 @@ select shop_id, city_name, payments, active_days, total_pay,
        cast(row_number() over (partition by city_name order by total_pay desc, shop_id) as integer) as city_rank
 from a where active_days > 0
 """
+
+NORMALIZE_SHOPS_SQL = f"""
+select shop_id, {_TRIM.format(c="city_name")} as city_name, coalesce(location_id, 0) as location_id,
+       coalesce(per_pay, 0) as per_pay, coalesce(score, 0) as score, coalesce(comment_cnt, 0) as comment_cnt,
+       coalesce(shop_level, 0) as shop_level, {_TRIM.format(c="cate_1_name")} as cate_1_name,
+       {_TRIM.format(c="cate_2_name")} as cate_2_name, {_TRIM.format(c="cate_3_name")} as cate_3_name
+from shop_info
+"""
