@@ -303,6 +303,16 @@ def shop_scorecard(shops: DataFrame, pays: DataFrame, as_of: str = DEFAULT_AS_OF
     )
 
 
+def approx_shop_unique_payers(pays: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Distinct paying users per shop from a HyperLogLog++ sketch: each task keeps a
+    fixed-size sketch per shop, so the hot shop costs no more than any other."""
+    return (
+        pays.where(F.col("shop_id").isNotNull())
+        .groupBy("shop_id")
+        .agg(F.approx_count_distinct("user_id", rsd).alias("payers"))
+    )
+
+
 def normalize_shops(shops: DataFrame) -> DataFrame:
     """Typed, cleaned shop dimension: null numbers become 0; text is trimmed of
     characters at or below U+0020 and an empty result becomes null.  Idempotent."""
@@ -319,6 +329,10 @@ def normalize_shops(shops: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- queries over a folder
 
 
+def run_approx_shop_unique_payers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_shop_unique_payers(tables.payments(spark, folder))
+
+
 def run_normalize_shops(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_shops(tables.shops(spark, folder))
 
