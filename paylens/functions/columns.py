@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # the rule the source system's string helpers use.
 _EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
 _ALL_BLANK = r"^[\x00-\x20]*$"
+_DATE10 = r"^\d{4}-\d{2}-\d{2}$"
 _TS19 = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
@@ -44,8 +45,11 @@ def date_prefix(c: Column | str) -> Column:
     """The date held in the first ten characters of a time text, read as yyyy-MM-dd.
 
     Null when the text is null or the prefix is not a valid date; anything after the
-    date (time of day, a trailing ``.0``) is ignored."""
-    return F.try_to_date(F.substring(_col(c), 1, 10), "yyyy-MM-dd")
+    date (time of day, a trailing ``.0``) is ignored.  The pattern check keeps the
+    format strict; the cast then rejects impossible dates (it is cheaper than a
+    formatter-based parse)."""
+    head = F.substring(_col(c), 1, 10)
+    return F.when(head.rlike(_DATE10), head.try_cast("date"))
 
 
 def parse_ts19(c: Column | str) -> Column:

@@ -134,7 +134,10 @@ class KeyedTable:
         cols = batch.columns
         # The batch is read twice (its partitions, then the rows); keep it cached.
         staged = batch.withColumn(PART, self._part_col()).persist()
-        touched = [r[0] for r in staged.select(PART).distinct().collect()]
+        if self.partition_by is None:
+            touched = ["all"]
+        else:
+            touched = [r[0] for r in staged.select(PART).distinct().collect()]
         if m is not None:
             if list(m["columns"]) != cols:
                 staged = staged.select(*m["columns"], PART)
