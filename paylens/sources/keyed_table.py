@@ -164,7 +164,9 @@ class KeyedTable:
         staged.unpersist()
         parts = dict(m["partitions"]) if m else {}
         for p in touched:
-            parts[p] = f"{load}/{PART}={p}"
+            # An empty batch on an empty table writes no folder for its partition.
+            if self._fs.exists(self._Path(f"{self.root}/{load}/{PART}={p}")):
+                parts[p] = f"{load}/{PART}={p}"
         self._publish(
             {
                 "version": version,
