@@ -313,6 +313,47 @@ def approx_shop_unique_payers(pays: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def view_pay_conversion(views: DataFrame, pays: DataFrame) -> DataFrame:
+    """Per shop id seen in either log: distinct viewing users, distinct paying users, users
+    who did both, and the share of viewers who also paid.  The first aggregation is keyed
+    by (shop, user), so a hot shop is spread over many tasks before the per-shop sum."""
+    both = views.select("shop_id", "user_id", F.lit(1).alias("viewed"), F.lit(0).alias("paid")).unionByName(
+        pays.select("shop_id", "user_id", F.lit(0).alias("viewed"), F.lit(1).alias("paid"))
+    )
+    per_user = (
+        both.where(F.col("shop_id").isNotNull())
+        .groupBy("shop_id", "user_id")
+        .agg(F.max("viewed").alias("viewed"), F.max("paid").alias("paid"))
+    )
+    return (
+        per_user.groupBy("shop_id")
+        .agg(
+            F.sum("viewed").alias("viewers"),
+            F.sum("paid").alias("payers"),
+            F.count_if((F.col("viewed") == 1) & (F.col("paid") == 1)).alias("converted"),
+        )
+        .select(
+            "shop_id",
+            F.col("viewers").cast("long").alias("viewers"),
+            F.col("payers").cast("long").alias("payers"),
+            "converted",
+            F.when(F.col("viewers") > 0, F.col("converted") / F.col("viewers")).alias("conversion"),
+        )
+    )
+
+
+def city_daily_trade(shops: DataFrame, pays: DataFrame) -> DataFrame:
+    """Payments and estimated turnover per trimmed city and pay date (known shops, dated
+    payments), the batch twin of the live city counter.  The log is aggregated per shop
+    and day before the shop join."""
+    return (
+        shop_daily_turnover(shops, pays)
+        .join(shops.select("shop_id", blank_to_null("city_name").alias("city_name")), "shop_id")
+        .groupBy("city_name", "pay_date")
+        .agg(F.sum("payments").alias("payments"), F.sum("day_pay").alias("total_pay"))
+    )
+
+
 def normalize_shops(shops: DataFrame) -> DataFrame:
     """Typed, cleaned shop dimension: null numbers become 0; text is trimmed of
     characters at or below U+0020 and an empty result becomes null.  Idempotent."""
@@ -333,6 +374,14 @@ def run_approx_shop_unique_payers(spark: SparkSession, folder: str) -> DataFrame
     return approx_shop_unique_payers(tables.payments(spark, folder))
 
 
+def run_view_pay_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return view_pay_conversion(tables.views(spark, folder), tables.payments(spark, folder))
+
+
+def run_city_daily_trade(spark: SparkSession, folder: str) -> DataFrame:
+    return city_daily_trade(tables.shops(spark, folder), tables.payments(spark, folder))
+
+
 def run_normalize_shops(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_shops(tables.shops(spark, folder))
 
@@ -556,3 +605,24 @@ select shop_id, {_TRIM.format(c="city_name")} as city_name, coalesce(location_id
        {_TRIM.format(c="cate_2_name")} as cate_2_name, {_TRIM.format(c="cate_3_name")} as cate_3_name
 from shop_info
 """
+
+VIEW_PAY_CONVERSION_SQL = """
+with u as (
+  select shop_id, user_id, max(v) as viewed, max(p) as paid from (
+    select shop_id, user_id, 1 as v, 0 as p from user_view
+    union all
+    select shop_id, user_id, 0, 1 from user_pay
+  ) where shop_id is not null group by 1, 2
+)
+select shop_id, cast(sum(viewed) as bigint) as viewers, cast(sum(paid) as bigint) as payers,
+       count(*) filter (where viewed = 1 and paid = 1) as converted,
+       case when sum(viewed) > 0 then (count(*) filter (where viewed = 1 and paid = 1)) / sum(viewed) end as conversion
+from u group by 1
+"""
+
+CITY_DAILY_TRADE_SQL = f"""
+select {_TRIM.format(c="s.city_name")} as city_name, {_PAY_DATE} as pay_date, count(*) as payments,
+       cast(sum(coalesce(s.per_pay, 0)) as bigint) as total_pay
+from user_pay p join shop_info s on p.shop_id = s.shop_id
+where {_PAY_DATE} is not null group by 1, 2
+"""
