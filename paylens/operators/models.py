@@ -37,7 +37,7 @@ def held_out(id_col: str) -> F.Column:
 
 def visitor_features(visits: DataFrame, detail: DataFrame, channel_ids: list[int]) -> DataFrame:
     """Per visitor: ``label`` (its gender, null when unknown) and channel-share features."""
-    v = traffic.distinct_visits(visits).join(
+    v = traffic.distinct_visits(visits, ["visitor_id", "content_id", "gender_id"]).join(
         detail.select("content_id", "channel_id"), "content_id", "left"
     )
     counts = [
@@ -80,7 +80,7 @@ def classified_gender_traffic(
 ) -> DataFrame:
     """Gender traffic with every visitor classified: known labels kept, the rest predicted."""
     predicted = visitor_gender_model(visits, detail, channels).withColumnRenamed("gender_id", "predicted")
-    v = traffic.distinct_visits(visits)
+    v = traffic.distinct_visits(visits, ["ts", "visitor_id", "ip", "gender_id"])
     known = v.where(F.col("gender_id").isNotNull()).groupBy("visitor_id").agg(F.max("gender_id").alias("known"))
     labelled = (
         v.drop("gender_id")

@@ -25,40 +25,43 @@ HOME_COUNTRY = "中国"  # China: the home country, left out of the map's colour
 OCTOBER_2016 = (1475280000, 1477958399)
 
 
-def distinct_visits(visits: DataFrame) -> DataFrame:
-    """One row per visit_id (repeated deliveries are identical copies)."""
-    return visits.dropDuplicates(["visit_id"])
+def distinct_visits(visits: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per visit: repeated deliveries of a visit_id are identical copies, so a
+    ``distinct`` over the columns a report needs removes them.  It plans as a hash
+    aggregate on those columns (no sort), partially applied in every task."""
+    cols = columns or visits.columns
+    if "visit_id" not in cols:
+        cols = ["visit_id", *cols]
+    return visits.select(*cols).distinct()
 
 
-def _member_ids(visits: DataFrame, dims: DataFrame) -> DataFrame:
-    """Rows (visit columns..., dime_id) for each member a visit belongs to, excluding the
-    site total."""
+def memberships(visits: DataFrame, dims: DataFrame) -> DataFrame:
+    """Each visit once for the site total (dime_id 0) and once per matching member.
+
+    A visit is exploded into four (type, value) pairs, the first being the site total,
+    and left-joined with the member lookup; the total row keeps id 0 and member rows
+    without a match are dropped.  One pass, no union of two copies of the input."""
     fields = F.array(
-        *[
-            F.struct(F.lit(t).alias("type"), trim_ctl(c).alias("value"))
-            for t, c in MEMBER_TYPES
-        ]
+        F.struct(F.lit("total").alias("type"), F.lit(None).cast("string").alias("value")),
+        *[F.struct(F.lit(t).alias("type"), trim_ctl(c).alias("value")) for t, c in MEMBER_TYPES],
     )
     lookup = F.broadcast(
         dims.where(F.col("type").isin([t for t, _ in MEMBER_TYPES])).select(
-            "type", "value", F.col("id").alias("dime_id")
+            "type", "value", F.col("id").alias("member_id")
         )
     )
+    dime_id = F.when(F.col("type") == "total", F.lit(0)).otherwise(F.col("member_id"))
     return (
         visits.withColumn("m", F.explode(fields))
         .select("*", F.col("m.type").alias("type"), F.col("m.value").alias("value"))
         .drop("m")
-        .join(lookup, ["type", "value"])
-        .drop("type", "value")
+        .join(lookup, ["type", "value"], "left")
+        .withColumn("dime_id", dime_id)
+        .where(F.col("dime_id").isNotNull())
+        .drop("type", "value", "member_id")
     )
 
 
-def memberships(visits: DataFrame, dims: DataFrame) -> DataFrame:
-    """Each visit once for the site total (dime_id 0) and once per matching member."""
-    total = visits.withColumn("dime_id", F.lit(0))
-    return total.unionByName(_member_ids(visits, dims))
-
-
 def _traffic_aggs(with_time: bool = False) -> list[Column]:
     aggs = [
         F.count(F.lit(1)).alias("pv"),
@@ -72,7 +75,9 @@ def _traffic_aggs(with_time: bool = False) -> list[Column]:
 
 def traffic_daily_rollup(visits: DataFrame, dims: DataFrame) -> DataFrame:
     """``dime_id, day, pv, uv, ip, time`` for the site total and every member, per UTC day."""
-    v = distinct_visits(visits).withColumn("day", utc_day("ts"))
+    v = distinct_visits(
+        visits, ["ts", "visitor_id", "ip", "province", "country", "search_engine", "dwell_seconds"]
+    ).withColumn("day", utc_day("ts"))
     return (
         memberships(v, dims)
         .groupBy("dime_id", "day")
@@ -83,7 +88,7 @@ def traffic_daily_rollup(visits: DataFrame, dims: DataFrame) -> DataFrame:
 
 def daily_site_traffic(visits: DataFrame) -> DataFrame:
     return (
-        distinct_visits(visits)
+        distinct_visits(visits, ["ts", "visitor_id", "ip", "dwell_seconds"])
         .withColumn("day", utc_day("ts"))
         .groupBy("day")
         .agg(*_traffic_aggs(with_time=True))
@@ -92,7 +97,7 @@ def daily_site_traffic(visits: DataFrame) -> DataFrame:
 
 def gender_daily(visits: DataFrame) -> DataFrame:
     return (
-        distinct_visits(visits)
+        distinct_visits(visits, ["ts", "visitor_id", "ip", "gender_id"])
         .where(F.col("gender_id").isNotNull())
         .withColumn("day", utc_day("ts"))
         .groupBy(F.col("gender_id").alias("label_id"), "day")
@@ -103,7 +108,7 @@ def gender_daily(visits: DataFrame) -> DataFrame:
 def channel_daily(visits: DataFrame, detail: DataFrame) -> DataFrame:
     channels = detail.where(F.col("channel_id").isNotNull()).select("content_id", "channel_id")
     return (
-        distinct_visits(visits)
+        distinct_visits(visits, ["ts", "visitor_id", "ip", "content_id"])
         .join(channels, "content_id")
         .withColumn("day", utc_day("ts"))
         .groupBy(F.col("channel_id").alias("label_id"), "day")
@@ -113,7 +118,7 @@ def channel_daily(visits: DataFrame, detail: DataFrame) -> DataFrame:
 
 def content_daily_rollup(visits: DataFrame) -> DataFrame:
     return (
-        distinct_visits(visits)
+        distinct_visits(visits, ["ts", "visitor_id", "content_id"])
         .where(F.col("content_id").isNotNull())
         .withColumn("day", utc_day("ts"))
         .groupBy("content_id", "day")
@@ -228,7 +233,7 @@ def dimension_alias(visits: DataFrame, aliases: DataFrame) -> DataFrame:
     """Country traffic with other spellings mapped to the canonical name."""
     names = F.broadcast(aliases.select(F.col("alias").alias("country"), "canonical"))
     return (
-        distinct_visits(visits)
+        distinct_visits(visits, ["visitor_id", "country"])
         .select("visit_id", "visitor_id", blank_to_null("country").alias("country"))
         .join(names, "country", "left")
         .groupBy(F.coalesce("canonical", "country").alias("country"))
@@ -262,7 +267,7 @@ def event_time_buckets(visits: DataFrame, shift_seconds: int = -86400) -> DataFr
         two(F.pmod(sod, F.lit(60))),
         F.lpad(F.floor(F.pmod(us, F.lit(1_000_000)) / 1000).cast("string"), 3, "0"),
     )
-    return distinct_visits(visits).select(
+    return distinct_visits(visits, ["ts"]).select(
         "visit_id",
         F.date_from_unix_date(F.floor(shifted_s / 86400).cast("int")).alias("day"),
         F.pmod(shifted_s, F.lit(86400)).cast("int").alias("second_of_day"),
