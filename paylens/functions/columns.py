@@ -12,8 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as blank: everything at or below U+0020 (space and control codes),
-# the rule the source system's string helpers use.
+# Characters treated as blank: everything at or below U+0020 (space and control codes).
 _EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
 _ALL_BLANK = r"^[\x00-\x20]*$"
 _DATE10 = r"^\d{4}-\d{2}-\d{2}$"

@@ -163,7 +163,7 @@ def run_history_last_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return history_last_per_day(tables.shops(spark, folder), tables.payments(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _PAY_DATE = "try_strptime(substr(pay_time, 1, 10), '%Y-%m-%d')::date"
 _TRIM = "nullif(regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '')"

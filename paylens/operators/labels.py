@@ -1,7 +1,6 @@
 """Recent-activity labels: how often each user and shop viewed or paid recently.
 
-The source job ran twelve separate scan-filter-count queries.  Here each log is scanned
-once: both logs are unioned with a ``log`` tag and one grouping-sets aggregate counts
+The twelve labels (two entities, two logs, three windows) need only one scan per log: both logs are unioned with a ``log`` tag and one grouping-sets aggregate counts
 every (entity, window) pair with conditional counts.  Grouping by shop is skew-safe
 because the aggregate is partial per task before the shuffle.
 """
@@ -155,7 +154,7 @@ def run_activity_label_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _DATE = "try_strptime(substr({t}, 1, 10), '%Y-%m-%d')::date"
 _BOTH = f"""

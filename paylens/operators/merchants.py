@@ -459,7 +459,7 @@ def run_shop_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return shop_scorecard(tables.shops(spark, folder), tables.payments(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # Plain SQL statements of the same reports over tables named shop_info and user_pay,
 # used by the tests to check the DataFrame plans.  Halves round up: cents are computed
 # in integers as (200 * num + den) // (2 * den).

@@ -8,7 +8,7 @@ of ``common_dimension`` whose value equals its trimmed field.  Membership is an
 with that fixed-size lookup (62 rows), broadcast explicitly.
 
 Daily tables hold exact distinct counts.  Reports sum them over days, so a visitor seen
-on two days counts twice, as in the source dashboards.
+on two days counts twice; the daily tables keep the exact distinct counts.
 """
 
 from __future__ import annotations
@@ -506,7 +506,7 @@ def run_traffic_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return traffic_snapshots(per_second_dimension_uv(v, dims), per_second_content_uv(v), dims, _detail(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # The same reports in plain SQL over tables named like the Parquet files.
 
 _T = "regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"

@@ -44,7 +44,7 @@ def run_history_range(
     inclusive_end: bool = False,
 ) -> DataFrame:
     """Build the history table from the folder's tables, then read one user's range.
-    The defaults are the example search of the source application."""
+    The defaults are an example search: one user over February to April 2016."""
     root = fresh_path(spark, "history")
     ingest(
         spark,

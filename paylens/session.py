@@ -16,11 +16,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
-    """A local session configured like the cluster jobs expect (UTC, AQE, no UI)."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int | None = None, extra: dict[str, str] | None = None
+) -> SparkSession:
+    """A local session configured like the cluster jobs expect (UTC, AQE, no UI).
+    ``extra`` adds or overrides settings."""
     parts = shuffle_partitions or cores
+    builder = SparkSession.builder
+    for k, v in (extra or {}).items():
+        builder = builder.config(k, v)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName("paylens")
         .config("spark.sql.shuffle.partitions", str(parts))
         .config("spark.sql.adaptive.enabled", "true")

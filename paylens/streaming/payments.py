@@ -175,7 +175,7 @@ def publish_payments(pays: DataFrame) -> DataFrame:
     return pays.select("seq", F.col("user_id").cast("string").alias("msg_key"), value.alias("msg_value"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # The final tables of the stream jobs in plain SQL over the message table.
 
 _TRIM = "regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
