@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 _EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
 _ALL_BLANK = r"^[\x00-\x20]*$"
 _DATE10 = r"^\d{4}-\d{2}-\d{2}$"
-_TS19 = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_TS19 = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -54,17 +54,10 @@ def date_prefix(c: Column | str) -> Column:
 def parse_ts19(c: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in the first nineteen characters, as TIMESTAMP_NTZ.
 
-    Parsed field by field so the result never depends on the session time zone; text
-    that does not match, or names an impossible time, gives null."""
+    The pattern check keeps the format strict; the cast to TIMESTAMP_NTZ never involves
+    the session time zone and gives null for an impossible date or time."""
     head = F.substring(_col(c), 1, 19)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(head, _TS19, i).try_cast("int")
-
-    return F.when(
-        head.rlike(_TS19),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    return F.when(head.rlike(_TS19), head.try_cast("timestamp_ntz"))
 
 
 def parse_date_text(text: str) -> _dt.date:

@@ -13,8 +13,6 @@ range read opens only the months in range and skips row groups of other users.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,10 +99,6 @@ def history_last_per_day(shops: DataFrame, pays: DataFrame) -> DataFrame:
     return last_per_day(history_enrich(shops, pays))
 
 
-def _month(day: _dt.date) -> str:
-    return f"{day.year:04d}-{day.month:02d}"
-
-
 def history_table(spark: SparkSession, root: str) -> KeyedTable:
     """The history table at ``root``: keyed by user and day, one partition per month."""
     return KeyedTable(spark, root, HISTORY_KEYS, partition_by="pay_month")

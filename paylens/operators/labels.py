@@ -1,7 +1,8 @@
 """Recent-activity labels: how often each user and shop viewed or paid recently.
 
-The twelve labels (two entities, two logs, three windows) need only one scan per log: both logs are unioned with a ``log`` tag and one grouping-sets aggregate counts
-every (entity, window) pair with conditional counts.  Grouping by shop is skew-safe
+The twelve labels (two entities, two logs, three windows) need only one scan per log:
+both logs are unioned with a ``log`` tag and one grouping-sets aggregate counts every
+(entity, window) pair with conditional counts.  Grouping by shop is skew-safe
 because the aggregate is partial per task before the shuffle.
 """
 
