@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paylens.functions import blank_to_null, parse_ts19, trim_ctl
 from paylens.sources import tables
-from paylens.streaming.sinks import KeyedSink
+from paylens.streaming.sinks import JdbcCounterSink, KeyedSink
 
 _INTEGER = r"^[+-]?[0-9]+$"
 
@@ -86,8 +86,8 @@ def city_rejects(decoded: DataFrame, cities: DataFrame) -> DataFrame:
 @dataclass
 class CounterJob:
     queries: list[StreamingQuery]
-    shop_sink: KeyedSink
-    city_sink: KeyedSink
+    shop_sink: KeyedSink | JdbcCounterSink
+    city_sink: KeyedSink | JdbcCounterSink
     rejects_path: str
     city_rejects_path: str
 
@@ -116,15 +116,18 @@ def start_counters(
     shops: DataFrame,
     root: str,
     trigger: dict | None = None,
+    shop_sink: KeyedSink | JdbcCounterSink | None = None,
+    city_sink: KeyedSink | JdbcCounterSink | None = None,
 ) -> CounterJob:
     """Start the counter job over a message stream.  ``root`` (shared storage) holds the
-    checkpoints, the shop snapshot, the two counter tables and the quarantine tables.
+    checkpoints, the shop snapshot and the quarantine tables, and by default the two
+    counter tables (pass database sinks to keep them in a database instead).
     ``trigger`` defaults to a micro-batch every five seconds."""
     trigger = trigger or {"processingTime": "5 seconds"}
     decoded = decode(messages)
     cities = F.broadcast(shop_cities(snapshot_shops(spark, shops, f"{root}/shop_snapshot")))
-    shop_sink = KeyedSink(spark, f"{root}/merchant_trade", ["shop_id"])
-    city_sink = KeyedSink(spark, f"{root}/city_trade", ["city_name"])
+    shop_sink = shop_sink or KeyedSink(spark, f"{root}/merchant_trade", ["shop_id"])
+    city_sink = city_sink or KeyedSink(spark, f"{root}/city_trade", ["city_name"])
     qs = [
         decoded.where(F.col("shop_id").isNull())
         .select("partition_id", "msg_offset", "msg_key", "msg_value")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.sources import jdbc
 from paylens.sources.keyed_table import KeyedTable
 
 
@@ -36,3 +37,40 @@ class KeyedSink:
     def read(self) -> DataFrame:
         df = self.table.read()
         return df.drop(self.table.partition_by) if self.table.partition_by else df
+
+
+class JdbcCounterSink:
+    """Keyed counter table in a relational database.  Each micro-batch's absolute totals
+    are written in parallel to a staging table and merged into the target with one
+    MERGE statement in one transaction: insert new keys, overwrite the count and stamp
+    the update time of existing ones.  Replaying a batch writes the same totals again."""
+
+    def __init__(self, spark: SparkSession, url: str, table: str, key: str, driver: str | None = None):
+        self.spark = spark
+        self.url = url
+        self.table = table
+        self.key = key
+        self.driver = driver
+
+    def _props(self) -> dict:
+        return {"driver": self.driver} if self.driver else {}
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        staging = f"{self.table}_staging"
+        batch.select(self.key, "trade_count").write.jdbc(self.url, staging, mode="overwrite", properties=self._props())
+        k, q = self.key, jdbc.quote
+        jdbc.execute(
+            self.spark,
+            self.url,
+            [
+                f"MERGE INTO {self.table} t USING {staging} s ON t.{q(k)} = s.{q(k)} "
+                f"WHEN MATCHED THEN UPDATE SET {q('trade_count')} = s.{q('trade_count')}, "
+                f"{q('update_time')} = CURRENT_TIMESTAMP "
+                f"WHEN NOT MATCHED THEN INSERT ({q(k)}, {q('trade_count')}, {q('update_time')}) "
+                f"VALUES (s.{q(k)}, s.{q('trade_count')}, CURRENT_TIMESTAMP)"
+            ],
+            self.driver,
+        )
+
+    def read(self) -> DataFrame:
+        return self.spark.read.jdbc(self.url, self.table, properties=self._props())

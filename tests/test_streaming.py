@@ -90,3 +90,26 @@ def test_keyed_sink_keeps_untouched_keys(spark):
     sink(spark.createDataFrame([(1, 10), (2, 20)], "k int, v bigint"), 0)
     sink(spark.createDataFrame([(2, 25), (3, 30)], "k int, v bigint"), 1)
     assert {r.k: r.v for r in sink.read().collect()} == {1: 10, 2: 25, 3: 30}
+
+
+def test_database_counter_sink_merges_absolute_totals(spark):
+    import uuid
+
+    from paylens.sources import jdbc
+    from paylens.streaming.sinks import JdbcCounterSink
+
+    driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    url = f"jdbc:derby:memory:counters_{uuid.uuid4().hex[:8]};create=true"
+    jdbc.execute(
+        spark,
+        url,
+        ['CREATE TABLE merchant_trade ("shop_id" BIGINT PRIMARY KEY, "trade_count" BIGINT, "update_time" TIMESTAMP)'],
+        driver,
+    )
+    sink = JdbcCounterSink(spark, url, "merchant_trade", "shop_id", driver)
+    sink(spark.createDataFrame([(1, 1), (2, 5)], "shop_id bigint, trade_count bigint"), 0)
+    sink(spark.createDataFrame([(2, 7), (3, 1)], "shop_id bigint, trade_count bigint"), 1)
+    sink(spark.createDataFrame([(2, 7), (3, 1)], "shop_id bigint, trade_count bigint"), 1)
+    got = {r.shop_id: r.trade_count for r in sink.read().collect()}
+    assert got == {1: 1, 2: 7, 3: 1}
+    assert all(r.update_time is not None for r in sink.read().collect())
