@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylens.functions import blank_to_null, cents_half_up, date_prefix
+from paylens.functions import blank_to_null, cents_half_up, date_prefix, parse_ts19
 from paylens.sources import tables
 
 DEFAULT_SEGMENT_CATEGORIES = ("奶茶", "中式快餐")  # milk tea, Chinese fast food
@@ -354,6 +354,18 @@ def city_daily_trade(shops: DataFrame, pays: DataFrame) -> DataFrame:
     )
 
 
+def shop_hourly_profile(pays: DataFrame) -> DataFrame:
+    """Payments per shop id and hour of day (0-23) over the whole log, for the lunch and
+    dinner peaks; rows without a readable time are left out."""
+    return (
+        pays.where(F.col("shop_id").isNotNull())
+        .select("shop_id", F.hour(parse_ts19("pay_time")).alias("hour"))
+        .where(F.col("hour").isNotNull())
+        .groupBy("shop_id", "hour")
+        .agg(F.count(F.lit(1)).alias("payments"))
+    )
+
+
 def normalize_shops(shops: DataFrame) -> DataFrame:
     """Typed, cleaned shop dimension: null numbers become 0; text is trimmed of
     characters at or below U+0020 and an empty result becomes null.  Idempotent."""
@@ -382,6 +394,10 @@ def run_city_daily_trade(spark: SparkSession, folder: str) -> DataFrame:
     return city_daily_trade(tables.shops(spark, folder), tables.payments(spark, folder))
 
 
+def run_shop_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return shop_hourly_profile(tables.payments(spark, folder))
+
+
 def run_normalize_shops(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_shops(tables.shops(spark, folder))
 
@@ -626,3 +642,10 @@ select {_TRIM.format(c="s.city_name")} as city_name, {_PAY_DATE} as pay_date, co
 from user_pay p join shop_info s on p.shop_id = s.shop_id
 where {_PAY_DATE} is not null group by 1, 2
 """
+
+SHOP_HOURLY_PROFILE_SQL = """
+select shop_id, hour(try_strptime(substr(pay_time, 1, 19), '%Y-%m-%d %H:%M:%S')) as hour, count(*) as payments
+from user_pay
+where shop_id is not null and try_strptime(substr(pay_time, 1, 19), '%Y-%m-%d %H:%M:%S') is not null
+group by 1, 2
+"""

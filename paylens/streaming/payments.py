@@ -125,7 +125,9 @@ def start_counters(
     ``trigger`` defaults to a micro-batch every five seconds."""
     trigger = trigger or {"processingTime": "5 seconds"}
     decoded = decode(messages)
-    cities = F.broadcast(shop_cities(snapshot_shops(spark, shops, f"{root}/shop_snapshot")))
+    # The snapshot grows with the shop table, so it is not hinted for broadcast; Spark
+    # broadcasts it only when its measured size is under the broadcast threshold.
+    cities = shop_cities(snapshot_shops(spark, shops, f"{root}/shop_snapshot"))
     shop_sink = shop_sink or KeyedSink(spark, f"{root}/merchant_trade", ["shop_id"])
     city_sink = city_sink or KeyedSink(spark, f"{root}/city_trade", ["city_name"])
     qs = [
