@@ -1,0 +1,23 @@
+"""Broadcast of small lookup tables behind a size check.
+
+Lookups such as dimension members, label names, map points and name aliases are small
+and fixed, so joining them by broadcast avoids shuffling the large side.  The hint is
+only given when the optimizer's size estimate of the lookup is below a limit; a larger
+table is joined the ordinary way, shuffled or broadcast as Spark decides at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LOOKUP_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_lookup(df: DataFrame, limit_bytes: int = LOOKUP_LIMIT_BYTES) -> DataFrame:
+    return F.broadcast(df) if estimated_bytes(df) <= limit_bytes else df

@@ -5,7 +5,7 @@ The visit log is delivered at least once, so visits are first reduced to one row
 ``visit_id`` (a shuffle on a near-unique key, free of skew).  A visit then belongs to
 the site total (``dime_id`` 0) and to the province, country and search-engine members
 of ``common_dimension`` whose value equals its trimmed field.  Membership is an equi-join
-with that fixed-size lookup (62 rows), broadcast explicitly.
+with that small lookup, broadcast after a check of its estimated size.
 
 Daily tables hold exact distinct counts.  Reports sum them over days, so a visitor seen
 on two days counts twice; the daily tables keep the exact distinct counts.
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.functions import blank_to_null, cut_text, trim_ctl, utc_day, utc_epoch_second
+from paylens.functions.lookups import broadcast_lookup
 from paylens.sources import tables
 
 MEMBER_TYPES = (("province", "province"), ("country", "country"), ("Search-engine", "search_engine"))
@@ -45,7 +46,7 @@ def memberships(visits: DataFrame, dims: DataFrame) -> DataFrame:
         F.struct(F.lit("total").alias("type"), F.lit(None).cast("string").alias("value")),
         *[F.struct(F.lit(t).alias("type"), trim_ctl(c).alias("value")) for t, c in MEMBER_TYPES],
     )
-    lookup = F.broadcast(
+    lookup = broadcast_lookup(
         dims.where(F.col("type").isin([t for t, _ in MEMBER_TYPES])).select(
             "type", "value", F.col("id").alias("member_id")
         )
@@ -128,7 +129,7 @@ def content_daily_rollup(visits: DataFrame) -> DataFrame:
 
 def dimension_breakdown(daily: DataFrame, dims: DataFrame, dim_type: str) -> DataFrame:
     """Summed pv, uv, ip per member of one type, largest uv first (ties by id)."""
-    members = F.broadcast(
+    members = broadcast_lookup(
         dims.where(F.col("type") == dim_type).select(F.col("id").alias("dime_id"), F.col("value").alias("name"))
     )
     return (
@@ -142,7 +143,7 @@ def dimension_breakdown(daily: DataFrame, dims: DataFrame, dim_type: str) -> Dat
 
 def label_breakdown(daily: DataFrame, labels: DataFrame) -> DataFrame:
     """Summed pv, uv, ip per label present in the label lookup, with its name."""
-    names = F.broadcast(labels.select(F.col("id").alias("label_id"), F.col("value").alias("name")))
+    names = broadcast_lookup(labels.select(F.col("id").alias("label_id"), F.col("value").alias("name")))
     return (
         daily.groupBy("label_id")
         .agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"), F.sum("ip").alias("ip"))
@@ -225,13 +226,13 @@ def region_geo_enrich(province: DataFrame, country: DataFrame, points: DataFrame
     both = province.select(F.lit("province").alias("type"), "dime_id", "name", "uv").unionByName(
         country.select(F.lit("country").alias("type"), "dime_id", "name", "uv")
     )
-    geo = F.broadcast(points.select(F.col("place_name").alias("name"), "longitude", "latitude"))
+    geo = broadcast_lookup(points.select(F.col("place_name").alias("name"), "longitude", "latitude"))
     return both.join(geo, "name", "left").select("type", "dime_id", "name", "uv", "longitude", "latitude")
 
 
 def dimension_alias(visits: DataFrame, aliases: DataFrame) -> DataFrame:
     """Country traffic with other spellings mapped to the canonical name."""
-    names = F.broadcast(aliases.select(F.col("alias").alias("country"), "canonical"))
+    names = broadcast_lookup(aliases.select(F.col("alias").alias("country"), "canonical"))
     return (
         distinct_visits(visits, ["visitor_id", "country"])
         .select("visit_id", "visitor_id", blank_to_null("country").alias("country"))
@@ -317,7 +318,7 @@ def stream_start_time(per_second: DataFrame) -> DataFrame:
 
 
 def region_uv_range(per_second: DataFrame, dims: DataFrame, start: int, end: int) -> DataFrame:
-    names = F.broadcast(dims.select(F.col("id").alias("dime_id"), F.col("value").alias("name")))
+    names = broadcast_lookup(dims.select(F.col("id").alias("dime_id"), F.col("value").alias("name")))
     return (
         per_second.where(F.col("second").between(start, end))
         .groupBy("dime_id")
@@ -347,7 +348,7 @@ def traffic_snapshots(
 ) -> DataFrame:
     """Per second: the member list and the top-k content list, each sorted by uv
     descending then id.  Lists are bounded: members by the lookup, content by k."""
-    names = F.broadcast(dims.select(F.col("id").alias("dime_id"), F.col("value").alias("name")))
+    names = broadcast_lookup(dims.select(F.col("id").alias("dime_id"), F.col("value").alias("name")))
     area = (
         dim_second.join(names, "dime_id")
         .groupBy("second")
