@@ -5,8 +5,8 @@ in update-mode aggregation state; repeated deliveries of a visit add nothing to
 so no separate deduplication state is needed.  The watermark is set on the visit's
 second with an allowed lateness of ten minutes: keys older than that are evicted from
 state, which bounds it, and visits arriving later than that are dropped.  Each batch
-merges the current counts into a keyed table partitioned by day, rewriting only the
-days the batch touched.
+merges the current counts into a keyed table partitioned by hour; since updates reach
+back at most ten minutes, a batch rewrites at most the last two hours of the table.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def _finish(agg: DataFrame, key: str) -> DataFrame:
         second.alias("second"),
         key,
         F.size("visitors").cast("long").alias("uv"),
-        F.date_format(F.date_from_unix_date(F.floor(second / 86400).cast("int")), "yyyy-MM-dd").alias("day"),
+        F.floor(second / 3600).cast("long").alias("epoch_hour"),
     )
 
 
@@ -57,7 +57,7 @@ def start_per_second_table(
     spark: SparkSession, per_second: DataFrame, key: str, root: str, trigger: dict | None = None
 ) -> tuple[StreamingQuery, KeyedSink]:
     """Run an update-mode per-second count into a keyed table at ``root``."""
-    sink = KeyedSink(spark, f"{root}/table", ["second", key], partition_by="day", stamp=None)
+    sink = KeyedSink(spark, f"{root}/table", ["second", key], partition_by="epoch_hour", stamp=None)
     q = (
         per_second.writeStream.outputMode("update")
         .foreachBatch(sink)
