@@ -35,15 +35,15 @@ class KeyedTable:
         root: str,
         keys: Sequence[str],
         partition_by: str | None = None,
-        files_per_partition: int = 4,
     ):
-        """``keys`` identify a row; ``partition_by`` names a string column that splits the
-        table (None keeps one partition); rows are sorted by ``keys`` within files."""
+        """``keys`` identify a row; ``partition_by`` names a column that splits the table
+        (None keeps one partition).  Writes range-partition the rows by (partition, keys)
+        over the session's shuffle partitions, which adaptive execution coalesces, and
+        sort them within files."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.partition_by = partition_by
-        self.files_per_partition = files_per_partition
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -154,9 +154,7 @@ class KeyedTable:
         load = f"loads/{uuid.uuid4().hex}"
         if touched:
             (
-                merged.repartitionByRange(
-                    max(1, len(touched)) * self.files_per_partition, PART, *self.keys
-                )
+                merged.repartitionByRange(PART, *self.keys)
                 .sortWithinPartitions(PART, *self.keys)
                 .write.partitionBy(PART)
                 .parquet(f"{self.root}/{load}")
