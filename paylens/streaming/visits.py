@@ -28,12 +28,10 @@ def _seconds(visits: DataFrame, lateness: str) -> DataFrame:
 
 
 def _finish(agg: DataFrame, key: str) -> DataFrame:
-    second = F.unix_seconds(F.col("sec_ts"))
     return agg.select(
-        second.alias("second"),
+        F.unix_seconds(F.col("sec_ts")).alias("second"),
         key,
         F.size("visitors").cast("long").alias("uv"),
-        F.floor(second / 3600).cast("long").alias("epoch_hour"),
     )
 
 
@@ -54,12 +52,22 @@ def content_uv(visits: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame
 
 
 def start_per_second_table(
-    spark: SparkSession, per_second: DataFrame, key: str, root: str, trigger: dict | None = None
+    spark: SparkSession,
+    per_second: DataFrame,
+    key: str,
+    root: str,
+    trigger: dict | None = None,
+    partition_seconds: int = 3600,
 ) -> tuple[StreamingQuery, KeyedSink]:
-    """Run an update-mode per-second count into a keyed table at ``root``."""
-    sink = KeyedSink(spark, f"{root}/table", ["second", key], partition_by="epoch_hour", stamp=None)
+    """Run an update-mode per-second count into a keyed table at ``root``, partitioned
+    into spans of ``partition_seconds`` (an hour by default: a live batch then rewrites
+    one or two partitions; a replay of weeks in a few large batches is better served by
+    day-long partitions)."""
+    sink = KeyedSink(spark, f"{root}/table", ["second", key], partition_by="span", stamp=None)
+    span = F.floor(F.col("second") / F.lit(partition_seconds)).cast("long").alias("span")
     q = (
-        per_second.writeStream.outputMode("update")
+        per_second.select("*", span)
+        .writeStream.outputMode("update")
         .foreachBatch(sink)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(**(trigger or {"processingTime": "1 second"}))
