@@ -74,3 +74,14 @@ def test_history_keeps_last_in_log_order(frames):
     assert rows[(123456789, "2016-10-31")].row_key == "12345678920161031"
     assert rows[(1, "2016-10-24")].row_key == "0000000120161024"
     assert all(r.shop_id != 99 for r in rows.values())
+
+
+def test_point_lookup(frames, spark):
+    shops, _ = frames
+    assert [r.city_name for r in merchants.shop_by_id(shops, 2).collect()] == ["上海"]
+    assert merchants.shop_by_id(shops, 1862).collect() == []
+    twice = shops.unionByName(shops.where("shop_id = 2"))
+    assert len(merchants.shop_by_id(twice, 2).collect()) == 1
+    conflicting = shops.unionByName(spark.createDataFrame([(2, "杭州", 1, 1, 1, 1, 1, "a", "b", "c")], shops.schema))
+    with pytest.raises(Exception):
+        merchants.shop_by_id(conflicting, 2).collect()
