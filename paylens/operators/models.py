@@ -36,16 +36,20 @@ def held_out(id_col: str) -> F.Column:
 
 
 def visitor_features(visits: DataFrame, detail: DataFrame, channel_ids: list[int]) -> DataFrame:
-    """Per visitor: ``label`` (its gender, null when unknown) and channel-share features."""
-    v = traffic.distinct_visits(visits, ["visitor_id", "content_id", "gender_id"]).join(
-        detail.select("content_id", "channel_id"), "content_id", "left"
+    """Per visitor: ``label`` (its gender, null when unknown) and channel-share features.
+    Visits are counted per (visitor, item) before the item join, so a visitor's repeated
+    views of one item reach the join as one row."""
+    per_item = (
+        traffic.distinct_visits(visits, ["visitor_id", "content_id", "gender_id"])
+        .groupBy("visitor_id", "content_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("gender_id").alias("gender_id"))
     )
+    v = per_item.join(detail.select("content_id", "channel_id"), "content_id", "left")
     counts = [
-        F.count_if(F.col("channel_id") == F.lit(c)).alias(f"ch_{c}") for c in channel_ids
-    ] + [F.count_if(F.col("channel_id").isNull()).alias("ch_none")]
-    per = v.groupBy("visitor_id").agg(
-        F.max("gender_id").alias("gender_id"), F.count(F.lit(1)).alias("n"), *counts
-    )
+        F.sum(F.when(F.col("channel_id") == F.lit(c), F.col("n")).otherwise(0)).alias(f"ch_{c}")
+        for c in channel_ids
+    ] + [F.sum(F.when(F.col("channel_id").isNull(), F.col("n")).otherwise(0)).alias("ch_none")]
+    per = v.groupBy("visitor_id").agg(F.max("gender_id").alias("gender_id"), F.sum("n").alias("n"), *counts)
     share_cols = [f"ch_{c}" for c in channel_ids] + ["ch_none"]
     return per.select(
         "visitor_id",
@@ -78,17 +82,19 @@ def visitor_gender_model(visits: DataFrame, detail: DataFrame, channels: DataFra
 def classified_gender_traffic(
     visits: DataFrame, detail: DataFrame, channels: DataFrame, genders: DataFrame
 ) -> DataFrame:
-    """Gender traffic with every visitor classified: known labels kept, the rest predicted."""
+    """Gender traffic with every visitor classified: known labels kept, the rest predicted.
+    One visitor-to-gender table meets the visit tuples in a single join."""
     predicted = visitor_gender_model(visits, detail, channels).withColumnRenamed("gender_id", "predicted")
-    v = traffic.distinct_visits(visits, ["ts", "visitor_id", "ip", "gender_id"])
-    known = v.where(F.col("gender_id").isNotNull()).groupBy("visitor_id").agg(F.max("gender_id").alias("known"))
-    labelled = (
-        v.drop("gender_id")
-        .join(known, "visitor_id", "left")
-        .join(predicted, "visitor_id", "left")
-        .withColumn("gender_id", F.coalesce("known", "predicted"))
+    known = (
+        visits.where(F.col("gender_id").isNotNull())
+        .groupBy("visitor_id")
+        .agg(F.max("gender_id").alias("known"))
+    )
+    labels = known.join(predicted, "visitor_id", "full").select(
+        "visitor_id", F.coalesce("known", "predicted").alias("gender_id")
     )
-    return traffic.label_breakdown(traffic.gender_daily(labelled), genders)
+    daily = traffic.daily_label_traffic(traffic.visit_tuples(visits, "visitor_id"), labels, "gender_id")
+    return traffic.label_breakdown(daily, genders)
 
 
 # ---------------------------------------------------------------- channel of content

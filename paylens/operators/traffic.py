@@ -106,17 +106,40 @@ def gender_daily(visits: DataFrame) -> DataFrame:
     )
 
 
-def channel_daily(visits: DataFrame, detail: DataFrame) -> DataFrame:
-    channels = detail.where(F.col("channel_id").isNotNull()).select("content_id", "channel_id")
+def daily_label_traffic(tuples: DataFrame, labels: DataFrame, label_col: str) -> DataFrame:
+    """Daily pv, uv, ip per label from (key, day, visitor_id, ip, visits) tuples joined to
+    a key-to-label table."""
     return (
-        distinct_visits(visits, ["ts", "visitor_id", "ip", "content_id"])
-        .join(channels, "content_id")
-        .withColumn("day", utc_day("ts"))
-        .groupBy(F.col("channel_id").alias("label_id"), "day")
-        .agg(*_traffic_aggs())
+        tuples.join(labels, tuples.columns[0])
+        .groupBy(F.col(label_col).alias("label_id"), "day")
+        .agg(
+            F.sum("visits").alias("pv"),
+            F.countDistinct("visitor_id").alias("uv"),
+            F.countDistinct("ip").alias("ip"),
+        )
+    )
+
+
+def visit_tuples(visits: DataFrame, key: str) -> DataFrame:
+    """Distinct visits collapsed to (key, day, visitor_id, ip) with their count.  Repeated
+    visits by one visitor from one address on one day become one row before any join, so
+    a very busy visitor or item costs a join no more rows than its distinct tuples."""
+    cols = list(dict.fromkeys(["ts", "visitor_id", "ip", key]))
+    group = [F.col(key), utc_day("ts").alias("day")] + [F.col(c) for c in ("visitor_id", "ip") if c != key]
+    return (
+        distinct_visits(visits, cols)
+        .where(F.col(key).isNotNull())
+        .groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("visits"))
     )
 
 
+def channel_daily(visits: DataFrame, detail: DataFrame) -> DataFrame:
+    """Daily traffic per content channel; items without a detail row or channel drop out."""
+    channels = detail.where(F.col("channel_id").isNotNull()).select("content_id", "channel_id")
+    return daily_label_traffic(visit_tuples(visits, "content_id"), channels, "channel_id")
+
+
 def content_daily_rollup(visits: DataFrame) -> DataFrame:
     return (
         distinct_visits(visits, ["ts", "visitor_id", "content_id"])
