@@ -19,7 +19,7 @@ def ingest(
     spark: SparkSession, shops: DataFrame, pays: DataFrame, table_root: str, rejects_path: str
 ) -> DataFrame:
     """Load ``pays`` into the history table at ``table_root``; return the table."""
-    history.history_rejects(shops, pays).write.mode("overwrite").parquet(rejects_path)
+    history.history_rejects(shops, pays).write.parquet(rejects_path)
     table = history.upsert_history(spark, table_root, history.history_enrich(shops, pays))
     return history.read_history(table)
 

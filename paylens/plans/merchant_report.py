@@ -24,12 +24,12 @@ def run(spark: SparkSession, shop_path: str, pay_path: str, out: str) -> DataFra
         .select("user_id", "shop_id", F.col("pay_text").alias("pay_time"))
         .persist()
     )
-    rejects.write.mode("overwrite").parquet(f"{out}/shop_rejects")
-    merchants.top_shops_avg_daily(shops, pays).write.mode("overwrite").parquet(f"{out}/top_shops_avg_daily")
-    merchants.shops_by_total_turnover(shops, pays).write.mode("overwrite").parquet(
+    rejects.write.parquet(f"{out}/shop_rejects")
+    merchants.top_shops_avg_daily(shops, pays).write.parquet(f"{out}/top_shops_avg_daily")
+    merchants.shops_by_total_turnover(shops, pays).write.parquet(
         f"{out}/shops_by_total_turnover"
     )
-    merchants.top_shops_per_segment(shops, pays).write.mode("overwrite").parquet(f"{out}/top_shops_per_segment")
+    merchants.top_shops_per_segment(shops, pays).write.parquet(f"{out}/top_shops_per_segment")
     pays.unpersist()
     shops.unpersist()
     return spark.read.parquet(f"{out}/top_shops_avg_daily").orderBy(F.desc("average"), "shop_id")

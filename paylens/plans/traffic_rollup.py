@@ -18,10 +18,10 @@ def write_daily_tables(visits: DataFrame, dims: DataFrame, detail: DataFrame, ou
     """Write ``dimension``, ``gender`` and ``channel`` daily tables under ``out``."""
     v = traffic.distinct_visits(visits).persist()
     paths = {name: f"{out}/{name}" for name in ("dimension", "gender", "channel", "content")}
-    traffic.traffic_daily_rollup(v, dims).write.mode("overwrite").parquet(paths["dimension"])
-    traffic.gender_daily(v).write.mode("overwrite").parquet(paths["gender"])
-    traffic.channel_daily(v, detail).write.mode("overwrite").parquet(paths["channel"])
-    traffic.content_daily_rollup(v).write.mode("overwrite").parquet(paths["content"])
+    traffic.traffic_daily_rollup(v, dims).write.parquet(paths["dimension"])
+    traffic.gender_daily(v).write.parquet(paths["gender"])
+    traffic.channel_daily(v, detail).write.parquet(paths["channel"])
+    traffic.content_daily_rollup(v).write.parquet(paths["content"])
     v.unpersist()
     return paths
 

@@ -15,7 +15,7 @@ def to_json_rows(df: DataFrame) -> DataFrame:
 
 def export_json(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON lines files under ``path``."""
-    to_json_rows(df).write.mode("overwrite").text(path)
+    to_json_rows(df).write.text(path)
 
 
 def run_export_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ cities, so it needs no watermark; lateness is ignored on purpose, every message
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,13 +102,18 @@ class CounterJob:
             q.stop()
 
 
-def snapshot_shops(spark: SparkSession, shops: DataFrame, path: str) -> DataFrame:
-    """Materialise the shop table once at start; a restart reuses the same snapshot."""
+def snapshot_shops(spark: SparkSession, shops: DataFrame, root: str) -> DataFrame:
+    """Materialise the shop table once at start under ``root``; a restart reuses the
+    first complete snapshot, and an incomplete one is left alone for a new folder."""
     jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
-        shops.select("shop_id", "city_name").write.mode("overwrite").parquet(path)
+    Path = jvm.org.apache.hadoop.fs.Path
+    fs = Path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(Path(root)):
+        for st in sorted(fs.listStatus(Path(root)), key=lambda x: x.getPath().getName()):
+            if fs.exists(Path(st.getPath(), "_SUCCESS")):
+                return spark.read.parquet(st.getPath().toString())
+    path = f"{root}/snapshot-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:6]}"
+    shops.select("shop_id", "city_name").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -127,7 +134,7 @@ def start_counters(
     decoded = decode(messages)
     # The snapshot grows with the shop table, so it is not hinted for broadcast; Spark
     # broadcasts it only when its measured size is under the broadcast threshold.
-    cities = shop_cities(snapshot_shops(spark, shops, f"{root}/shop_snapshot"))
+    cities = shop_cities(snapshot_shops(spark, shops, f"{root}/shop_snapshots"))
     shop_sink = shop_sink or KeyedSink(spark, f"{root}/merchant_trade", ["shop_id"])
     city_sink = city_sink or KeyedSink(spark, f"{root}/city_trade", ["city_name"])
     qs = [

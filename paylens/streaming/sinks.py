@@ -5,6 +5,7 @@ id is stored with each version so a batch already published is skipped outright.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,12 +52,14 @@ class JdbcCounterSink:
         self.table = table
         self.key = key
         self.driver = driver
+        # A staging table of this sink's own, replaced by every batch.
+        self.staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
 
     def _props(self) -> dict:
         return {"driver": self.driver} if self.driver else {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        staging = f"{self.table}_staging"
+        staging = self.staging
         batch.select(self.key, "trade_count").write.jdbc(self.url, staging, mode="overwrite", properties=self._props())
         k, q = self.key, jdbc.quote
         jdbc.execute(
