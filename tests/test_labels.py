@@ -85,3 +85,14 @@ def test_label_windows_nest(spark, folder):
         | (F.col("pay_1m") > F.col("pay_3m"))
     )
     assert bad.count() == 0
+
+
+def test_label_job_writes_what_the_transform_computes(spark, folder):
+    from paylens.plans import label_job
+    from tests.conftest import rows_of_spark
+
+    written = label_job.run_activity_labels(spark, folder)
+    direct = lb.run_activity_labels(spark, folder)
+    assert sorted(rows_of_spark(written), key=str) == sorted(rows_of_spark(direct), key=str)
+    report = label_job.run_activity_label_report(spark, folder)
+    assert report.count() == lb.run_activity_label_report(spark, folder).count()
