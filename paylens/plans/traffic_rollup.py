@@ -1,8 +1,10 @@
 """The daily traffic job.
 
-Writes the three daily tables the dashboards read: traffic per dimension member (site
-total, provinces, countries, search engines), per gender label and per content channel.
-The visit log is deduplicated once and cached for the three aggregations.
+Writes the four daily tables the dashboards read: traffic per dimension member (site
+total, provinces, countries, search engines), per gender label, per content channel and
+per content item.
+Each table reads only the visit columns it needs (a pruned Parquet scan) and removes
+repeated deliveries over that projection; nothing as large as the visit log is cached.
 """
 
 from __future__ import annotations
@@ -15,14 +17,13 @@ from paylens.sources import tables
 
 
 def write_daily_tables(visits: DataFrame, dims: DataFrame, detail: DataFrame, out: str) -> dict[str, str]:
-    """Write ``dimension``, ``gender`` and ``channel`` daily tables under ``out``."""
-    v = traffic.distinct_visits(visits).persist()
+    """Write the ``dimension``, ``gender``, ``channel`` and ``content`` daily tables under
+    ``out``."""
     paths = {name: f"{out}/{name}" for name in ("dimension", "gender", "channel", "content")}
-    traffic.traffic_daily_rollup(v, dims).write.parquet(paths["dimension"])
-    traffic.gender_daily(v).write.parquet(paths["gender"])
-    traffic.channel_daily(v, detail).write.parquet(paths["channel"])
-    traffic.content_daily_rollup(v).write.parquet(paths["content"])
-    v.unpersist()
+    traffic.traffic_daily_rollup(visits, dims).write.parquet(paths["dimension"])
+    traffic.gender_daily(visits).write.parquet(paths["gender"])
+    traffic.channel_daily(visits, detail).write.parquet(paths["channel"])
+    traffic.content_daily_rollup(visits).write.parquet(paths["content"])
     return paths
 
 
