@@ -3,7 +3,9 @@
 Reads the shop and payment text logs with their fixed schemas, types them (blank
 numbers 0, bad ids rejected) and writes three reports: the ten shops with the highest
 average daily turnover, total turnover per shop and the top shops per city and
-category segment.  Both inputs are read once and cached for the three reports.
+category segment.  The text is parsed once into typed Parquet tables in the output
+folder; the three reports then read those (column-pruned), so nothing as large as the
+payment log is cached and a lost executor recomputes from the typed copy, not the text.
 """
 
 from __future__ import annotations
@@ -18,18 +20,16 @@ from paylens.sources.text import read_payment_text, read_shop_text
 def run(spark: SparkSession, shop_path: str, pay_path: str, out: str) -> DataFrame:
     """Run the job; returns the written top-10 table."""
     shops, rejects = read_shop_text(spark, shop_path)
-    shops = shops.persist()
-    pays = (
-        read_payment_text(spark, pay_path)
-        .select("user_id", "shop_id", F.col("pay_text").alias("pay_time"))
-        .persist()
-    )
+    shops.write.parquet(f"{out}/shops_typed")
     rejects.write.parquet(f"{out}/shop_rejects")
+    read_payment_text(spark, pay_path).select(
+        "user_id", "shop_id", F.col("pay_text").alias("pay_time")
+    ).write.parquet(f"{out}/payments_typed")
+    shops = spark.read.parquet(f"{out}/shops_typed")
+    pays = spark.read.parquet(f"{out}/payments_typed")
     merchants.top_shops_avg_daily(shops, pays).write.parquet(f"{out}/top_shops_avg_daily")
     merchants.shops_by_total_turnover(shops, pays).write.parquet(
         f"{out}/shops_by_total_turnover"
     )
     merchants.top_shops_per_segment(shops, pays).write.parquet(f"{out}/top_shops_per_segment")
-    pays.unpersist()
-    shops.unpersist()
     return spark.read.parquet(f"{out}/top_shops_avg_daily").orderBy(F.desc("average"), "shop_id")
