@@ -125,15 +125,26 @@ class KeyedTable:
             return F.lit("all")
         return F.col(self.partition_by).cast("string")
 
-    def upsert(self, batch: DataFrame, tag: str | None = None) -> None:
+    def upsert(self, batch: DataFrame, tag: str | None = None, stage: bool = True) -> None:
         """Replace the row of every key in ``batch`` by the batch's row and keep all other
         rows.  ``batch`` must hold each key once.  ``tag`` is stored in the manifest
-        (streaming sinks use the batch id to recognise a replayed batch)."""
+        (streaming sinks use the batch id to recognise a replayed batch).  ``stage=False``
+        caches the batch instead of writing it to a staging folder, for small
+        micro-batches."""
         m = self.manifest()
         version = (m["version"] + 1) if m else 1
         cols = batch.columns
-        # The batch is read twice (its partitions, then the rows); keep it cached.
-        staged = batch.withColumn(PART, self._part_col()).persist()
+        load_id = uuid.uuid4().hex
+        # The batch is written once to a staging folder of this load: later steps read it
+        # (its partitions, then its rows) without recomputing it, and a lost executor
+        # resumes from the written copy.  The folder is removed after publishing.
+        stage_path = f"{self.root}/staging/{load_id}"
+        if stage:
+            batch.withColumn(PART, self._part_col()).write.parquet(stage_path)
+            staged = self.spark.read.parquet(stage_path)
+        else:
+            staged = batch.withColumn(PART, self._part_col()).persist()
+        cached = staged
         if self.partition_by is None:
             touched = ["all"]
         else:
@@ -151,7 +162,7 @@ class KeyedTable:
         else:
             merged = staged
             schema = batch.schema.json()
-        load = f"loads/{uuid.uuid4().hex}"
+        load = f"loads/{load_id}"
         if touched:
             (
                 merged.repartitionByRange(PART, *self.keys)
@@ -159,7 +170,6 @@ class KeyedTable:
                 .write.partitionBy(PART)
                 .parquet(f"{self.root}/{load}")
             )
-        staged.unpersist()
         parts = dict(m["partitions"]) if m else {}
         for p in touched:
             # An empty batch on an empty table writes no folder for its partition.
@@ -174,3 +184,7 @@ class KeyedTable:
                 "tag": tag,
             }
         )
+        if stage:
+            self._fs.delete(self._Path(stage_path), True)
+        else:
+            cached.unpersist()

@@ -33,7 +33,7 @@ class KeyedSink:
             return
         if self.stamp:
             batch = batch.withColumn(self.stamp, F.current_timestamp())
-        self.table.upsert(batch, tag=str(batch_id))
+        self.table.upsert(batch, tag=str(batch_id), stage=False)
 
     def read(self) -> DataFrame:
         df = self.table.read()
