@@ -152,8 +152,8 @@ class ToxicityModel:
     def word_scores(self, words: list[str]) -> np.ndarray:
         return Words(words).best(self.weights) + self.bias
 
-    def probability(self, best: float) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * best + self.offset, -500, 500))))
+    def probability(self, best: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * best + self.offset, -500, 500)))
 
 
 def _machine(z: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
@@ -296,25 +296,35 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500, sample_char
     return train(rows["text"], rows["toxic"])
 
 
+class TextScorer:
+    """Scores columns of texts, each distinct word once while it is remembered."""
+
+    def __init__(self, model: ToxicityModel) -> None:
+        self.model, self.known = model, {}
+
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        out = np.empty(len(texts))
+        known = self.known
+        for at in range(0, len(texts), 256):
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            bags = [words_of(t.as_py() or "") for t in texts[at : at + 256]]
+            new = list(set().union(*bags).difference(known))
+            if new:
+                known.update(zip(new, self.model.word_scores(new).tolist()))
+            best = [max(map(known.__getitem__, bag), default=self.model.bias) for bag in bags]
+            out[at : at + 256] = self.model.probability(np.array(best))
+        return out
+
+
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score)`` for every row of ``docs``, over its whole text.  Null and empty
     texts score as texts without a word; further columns are ignored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache: dict[str, float] = {}
+        scorer = TextScorer(model)
         for b in batches:
-            texts = b.column("text")
-            out = np.empty(len(texts))
-            for at in range(0, len(texts), 64):
-                bags = [words_of(t.as_py() or "") for t in texts[at : at + 64]]
-                if len(cache) > CACHED_WORDS:
-                    cache.clear()
-                new = list({w for bag in bags for w in bag if w not in cache})
-                if new:
-                    cache.update(zip(new, model.word_scores(new).tolist()))
-                for i, bag in enumerate(bags):
-                    out[at + i] = model.probability(max(map(cache.__getitem__, bag), default=model.bias))
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(out)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(scorer(b.column("text")))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
@@ -324,3 +334,14 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     scored = score(docs, fit(docs, read_table(spark, folder, "labels", ["doc_id", "toxic"])))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, all columns unchanged."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = TextScorer(model)
+        for b in batches:
+            yield b.filter(pa.array(scorer(b.column("text")) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
