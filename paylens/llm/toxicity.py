@@ -161,8 +161,13 @@ def _machine(z: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1e-2
     w = np.zeros(z.shape[1])
     inside = np.ones(len(y), bool)
     for _ in range(30):
-        a = z[inside]
-        w = np.linalg.solve(a.T @ (a * cost[inside, None]) + ridge * np.eye(z.shape[1]), a.T @ (cost * y)[inside])
+        square, mixed = ridge * np.eye(z.shape[1]), np.zeros(z.shape[1])
+        for at in range(0, len(y), 4096):
+            a = z[at : at + 4096].astype(float)
+            weight = (cost * inside)[at : at + 4096]
+            square += a.T @ (a * weight[:, None])
+            mixed += a.T @ (weight * y[at : at + 4096])
+        w = np.linalg.solve(square, mixed)
         now = y * (z @ w) < 1
         if (now == inside).all():
             break
@@ -184,73 +189,71 @@ def train(texts: Iterable[str], labels: Iterable[int], landmarks: int = 256, rou
     """Fits on labelled texts in memory; the caller bounds their number.  Without texts of
     both labels every text scores 0."""
     rng = random.Random(7)
-    bags = [(sorted({w if w.isalpha() else NOT_LETTERS.sub("", w) for w in words_of(t)} - {""}), int(y)) for t, y in zip(texts, labels)]
-    toxic, clean = [b for b, y in bags if y and b], [b for b, y in bags if not y]
+    number: dict[str, int] = {}  # of each word; texts keep only numbers
+    toxic: list[np.ndarray] = []
+    clean: list[np.ndarray] = []
+    for text, label in zip(texts, labels):
+        words = {w if w.isalpha() else NOT_LETTERS.sub("", w) for w in words_of(text)} - {""}
+        bag = np.array(sorted(number.setdefault(w, len(number)) for w in sorted(words)), np.int32)
+        if len(bag) or not label:
+            (toxic if label else clean).append(bag)
     if not toxic or not clean:
         return ToxicityModel(np.zeros(CODES**3, np.float32), -1.0, 1.0, -50.0)
-    in_toxic, in_clean = _document_counts(toxic), _document_counts(clean)
-    score = {
-        w: np.log((n + 0.5) / (len(toxic) + 1)) - np.log((in_clean.get(w, 0) + 0.5) / (len(clean) + 1))
-        for w, n in in_toxic.items()
-    }
-    names, known = list(in_toxic), list(in_clean)
-    name_words, known_words = Words(names), Words(known)
-    often = max(3, 15 * len(toxic) / len(clean))  # then the clean texts would show a harmless word too
-    typical = _typical(toxic, {w for w, n in in_toxic.items() if n >= often and w not in in_clean})
-    score.update({w: 100.0 + n for w, n in typical.items()})
-    hard = set(rng.sample(known, min(len(known), 8000)))
-    hard.update(sorted(in_clean, key=lambda w: (-in_clean[w], w))[:2000])
-    least = 100.0 if typical else -np.inf
+    names = list(number)
+    everything = Words(names)
+    in_toxic, in_clean = (np.bincount(np.concatenate(bags), minlength=len(names)) for bags in (toxic, clean))
+    score = np.log((in_toxic + 0.5) / (len(toxic) + 1)) - np.log((in_clean + 0.5) / (len(clean) + 1))
+    often = max(3, 40 * len(toxic) / len(clean))  # then the clean texts would show a harmless word too
+    typical = _typical(toxic, (in_toxic >= often) & (in_clean == 0))
+    least = 100.0 if len(typical) else -np.inf
+    score[typical] = 100.0 + in_toxic[typical]
+    harmless = np.flatnonzero(in_clean)
+    common = harmless[np.argsort(-in_clean[harmless], kind="stable")[:2000]]
+    hard = set(common.tolist()) | set(rng.sample(harmless.tolist(), min(len(harmless), 8000)))
     for _ in range(rounds):
-        witness = dict(typical)
+        witness = np.zeros(len(names), np.int64)
+        witness[typical] = in_toxic[typical]
         for b in toxic:
-            w = max(b, key=lambda x: (score[x], x))
-            if score[w] > least:  # else the label may be wrong
-                witness[w] = witness.get(w, 0) + 1
-        witness = witness or {max(in_toxic, key=lambda w: (score[w], w)): 1}
-        ranked = sorted(witness, key=lambda w: (w in in_clean, -witness[w], w))
-        positive = [w for w in ranked if w not in in_clean][:4000] or ranked[:1]
+            w = b[np.argmax(score[b])]
+            witness[w] += score[w] > least  # else the label may be wrong
+        if not witness.any():
+            witness[np.argmax(np.where(in_toxic > 0, score, -np.inf))] = 1
+        ranked = np.flatnonzero(witness)
+        ranked = ranked[np.lexsort((ranked, -witness[ranked], in_clean[ranked] > 0))]
+        positive = [w for w in ranked.tolist() if not in_clean[w]][:4000] or ranked[:1].tolist()
         negative = sorted(hard - set(positive))
         chosen = positive[: landmarks * 2 // 3]
         chosen += rng.sample(negative, min(len(negative), landmarks - len(chosen)))
-        model = _fit(positive, negative, chosen, witness, rng)
-        scored = dict(zip(known, known_words.best(model.weights) + model.bias))
-        hard.update(sorted(known, key=lambda w: (-scored[w], w))[:3000])
-        score, least = dict(zip(names, name_words.best(model.weights) + model.bias)), 0.0
-    return _calibrated(model, [max(score[w] for w in b) for b in toxic], [max((scored[w] for w in b), default=model.bias) for b in clean])
-
-
-def _typical(toxic: list[list[str]], among: set[str]) -> dict[str, int]:
-    """Those words that occur in unlike texts, with their number of texts: together the
-    texts must hold several times the words of one, which copies of a text do not."""
-    around: dict[str, set[str]] = {w: set() for w in among}
-    size: dict[str, list[int]] = {w: [] for w in among}
+        spelt = lambda numbers: [names[w] for w in numbers]
+        model = _fit(spelt(positive), spelt(negative), spelt(chosen), witness[positive], rng)
+        score, least = everything.best(model.weights) + model.bias, 0.0
+        hard.update(harmless[np.argsort(-score[harmless], kind="stable")[:3000]].tolist())
+    best = lambda bags: [float(score[b].max()) if len(b) else model.bias for b in bags]
+    return _calibrated(model, best(toxic), best(clean))
+
+
+def _typical(toxic: list[np.ndarray], among: np.ndarray) -> np.ndarray:
+    """Those words that occur in unlike texts: together the texts must hold several times
+    the words of one, which copies of a text do not."""
+    around: dict[int, set[int]] = {}
+    sizes: dict[int, list[int]] = {}
     for b in toxic:
-        for w in among.intersection(b):
-            around[w].update(b)
-            size[w].append(len(b))
-    return {w: len(size[w]) for w in sorted(among) if len(around[w]) * len(size[w]) > 2.5 * sum(size[w])}
+        for w in b[among[b]].tolist():
+            around.setdefault(w, set()).update(b.tolist())
+            sizes.setdefault(w, []).append(len(b))
+    return np.array(sorted(w for w, n in sizes.items() if len(around[w]) * len(n) > 4 * sum(n)), np.int64)
 
 
-def _document_counts(bags: list[list[str]]) -> dict[str, int]:
-    n: dict[str, int] = {}
-    for b in bags:
-        for w in b:
-            n[w] = n.get(w, 0) + 1
-    return n
-
-
-def _fit(positive: list[str], negative: list[str], chosen: list[str], seen: dict[str, int], rng: random.Random) -> ToxicityModel:
+def _fit(positive: list[str], negative: list[str], chosen: list[str], seen: np.ndarray, rng: random.Random) -> ToxicityModel:
     rows = Words([w[:PIECE] for w in _variants(positive, rng) + negative])
     marks = Words([w[:PIECE] for w in chosen])
     values, vectors = np.linalg.eigh(marks.against(marks).astype(float))
     keep = values > 1e-4 * values[-1]
     whiten = vectors[:, keep] / np.sqrt(values[keep])
-    z = rows.against(marks) @ whiten
-    z = np.hstack([z, np.ones((len(z), 1))])
+    z = rows.against(marks) @ whiten.astype(np.float32)
+    z = np.hstack([z, np.ones((len(z), 1), np.float32)])
     y = np.repeat([1.0, -1.0], [3 * len(positive), len(negative)])
-    weight = [1 + np.log1p(seen[w]) for w in positive]
-    w = _machine(z, y, np.array(weight * 3 + [1.0] * len(negative)))
+    w = _machine(z, y, np.concatenate([np.tile(1 + np.log1p(seen), 3), np.ones(len(negative))]))
     return ToxicityModel(marks.fold(whiten @ w[:-1]), float(w[-1]))
 
 
