@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters treated as blank: everything at or below U+0020 (space and control codes).
-_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_ALL_BLANK = r"^[\x00-\x20]*$"
+_EDGE_BLANKS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+_ALL_BLANK = r"\A[\x00-\x20]*\z"
 _DATE10 = r"^\d{4}-\d{2}-\d{2}$"
 _TS19 = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
@@ -77,8 +77,8 @@ def cents_half_up(num: Column | str, den: Column | str) -> Column:
     Both inputs are non-negative integers; a zero or null denominator gives null."""
     n = _col(num).cast("long")
     d = _col(den).cast("long")
-    cents = (n * 200 + d).cast("decimal(38,0)") / (d * 2).cast("decimal(38,0)")
-    return F.when(d > 0, (F.floor(cents).cast("decimal(38,0)") / 100).cast("decimal(20,2)"))
+    cents = F.call_function("div", n * 200 + d, F.nullif(d * 2, F.lit(0).cast("long")))
+    return F.when(d > 0, (cents.cast("decimal(38,0)") / 100).cast("decimal(20,2)"))
 
 
 def first_upper(c: Column | str) -> Column:

@@ -42,14 +42,17 @@ def history_row_keys(pays: DataFrame) -> DataFrame:
     )
 
 
-def _joined(shops: DataFrame, pays: DataFrame) -> DataFrame:
-    dim = shops.select(
+def _shop_columns(shops: DataFrame) -> DataFrame:
+    return shops.select(
         "shop_id",
-        F.lit(True).alias("known"),
         blank_to_null("city_name").alias("city_name"),
         "cate_2_name",
         F.coalesce("per_pay", F.lit(0)).alias("per_pay"),
     )
+
+
+def _joined(shops: DataFrame, pays: DataFrame) -> DataFrame:
+    dim = _shop_columns(shops).withColumn("known", F.lit(True))
     return pays.join(dim, "shop_id", "left").withColumn("pay_date", date_prefix("pay_time"))
 
 
@@ -96,7 +99,16 @@ def last_per_day(records: DataFrame) -> DataFrame:
 
 
 def history_last_per_day(shops: DataFrame, pays: DataFrame) -> DataFrame:
-    return last_per_day(history_enrich(shops, pays))
+    """``last_per_day`` of the enriched payments.  The log is reduced while its rows are
+    ids and times only, which a hash aggregate can do; shop columns join afterwards."""
+    known = pays.join(shops.select("shop_id"), "shop_id", "left_semi")
+    dated = known.select("user_id", "shop_id", "seq", date_prefix("pay_time").alias("pay_date"), parse_ts19("pay_time").alias("pay_time"))
+    last = (
+        dated.where(F.col("pay_date").isNotNull())
+        .groupBy(*HISTORY_KEYS)
+        .agg(F.max_by("shop_id", "seq").alias("shop_id"), F.max_by("pay_time", "seq").alias("pay_time"), F.max("seq").alias("seq"))
+    )
+    return last.join(_shop_columns(shops), "shop_id").withColumn("row_key", row_key("user_id", F.col("pay_date"))).select(*HISTORY_COLUMNS)
 
 
 def history_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -108,8 +120,13 @@ def upsert_history(spark: SparkSession, root: str, records: DataFrame) -> KeyedT
     """Merge enriched records into the history table at ``root``, creating it if absent.
     Within the batch the last record per user and day wins; the batch's record then
     replaces the stored one and other stored records are kept."""
+    return merge_history(spark, root, last_per_day(records))
+
+
+def merge_history(spark: SparkSession, root: str, records: DataFrame) -> KeyedTable:
+    """``upsert_history`` for records that hold each user and day once."""
     table = history_table(spark, root)
-    batch = last_per_day(records).withColumn("pay_month", F.date_format("pay_date", "yyyy-MM"))
+    batch = records.withColumn("pay_month", F.date_format("pay_date", "yyyy-MM"))
     table.upsert(batch.select(*HISTORY_COLUMNS, "pay_month"))
     return table
 

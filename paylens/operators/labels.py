@@ -9,11 +9,12 @@ because the aggregate is partial per task before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.functions import date_prefix
+from paylens.functions import date_prefix, parse_date_text
 from paylens.sources import tables
 
 # The label job's fixed cutoffs: 7 days, one month and three months before 2016-10-31.
@@ -30,7 +31,13 @@ def dated_events(log_df: DataFrame) -> DataFrame:
 
 
 def events_after_cutoff(log_df: DataFrame, cutoff: str) -> DataFrame:
-    return dated_events(log_df).where(F.col("event_date") > F.to_date(F.lit(cutoff)))
+    return dated_events(_text_after(log_df, cutoff)).where(F.col("event_date") > F.to_date(F.lit(cutoff)))
+
+
+def _text_after(log_df: DataFrame, cutoff: str) -> DataFrame:
+    """Rows whose time text sorts after the cutoff date: all later ones and the day itself.
+    Times start with the date, so this plain comparison loses none and reaches the scan."""
+    return log_df.where(F.col("event_time") > parse_date_text(cutoff).isoformat())
 
 
 def user_activity_count(log_df: DataFrame, cutoff: str) -> DataFrame:
@@ -62,8 +69,9 @@ def activity_label_report(
 ) -> DataFrame:
     """All twelve counts of the label job in long form:
     ``entity, log, cutoff, entity_id, events`` for each entity with events after a cutoff."""
-    events = _both_logs(views, pays).where(
-        F.col("event_date") > F.to_date(F.lit(min(cutoffs)))
+    first = min(cutoffs)
+    events = _both_logs(_text_after(views, first), _text_after(pays, first)).where(
+        F.col("event_date") > F.to_date(F.lit(first))
     )
     counts = [
         F.count_if(F.col("event_date") > F.to_date(F.lit(c))).alias(f"c{i}")
@@ -100,7 +108,8 @@ def activity_labels(views: DataFrame, pays: DataFrame, as_of: str = DEFAULT_AS_O
         "3m": F.add_months(end, -3),
     }
     d = F.col("event_date")
-    events = _both_logs(views, pays).where((d > starts["3m"]) & (d <= end))
+    early = (parse_date_text(as_of) - timedelta(days=93)).isoformat()  # before any three months
+    events = _both_logs(_text_after(views, early), _text_after(pays, early)).where((d > starts["3m"]) & (d <= end))
     counts = [
         F.count_if((F.col("log") == log) & (d > start)).alias(f"{log}_{name}")
         for log in ("view", "pay")

@@ -191,9 +191,9 @@ def category_max_spend(
     shops: DataFrame, pays: DataFrame, categories: Sequence[str] = DEFAULT_SEGMENT_CATEGORIES
 ) -> DataFrame:
     """Highest spend level among shops of the chosen level-3 categories that have a payment.
-    The shop side is filtered first; the log contributes only a semi-join on shop id."""
+    The shop side is filtered first; the log contributes its distinct shop ids."""
     chosen = shops.where(F.col("cate_3_name").isin(list(categories)))
-    paid = chosen.join(pays.select("shop_id"), "shop_id", "left_semi")
+    paid = chosen.join(pays.select("shop_id").distinct(), "shop_id", "left_semi")
     return paid.groupBy("cate_3_name").agg(
         F.max(F.coalesce("per_pay", F.lit(0))).alias("max_per_pay")
     )

@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators import traffic
+from paylens.session import fresh_path
 from paylens.sources import tables
+from paylens.sources.versions import write_version
 
 HOLDOUT_MOD = 10
 
@@ -154,9 +156,11 @@ def run_content_channel_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_classified_gender_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    return classified_gender_traffic(
+    """Writes the classified gender traffic table and returns it."""
+    traffic_table = classified_gender_traffic(
         tables.visits(spark, folder),
         tables.read_table(spark, folder, "content_detail"),
         tables.read_table(spark, folder, "common_channel"),
         tables.read_table(spark, folder, "common_gender"),
     )
+    return spark.read.parquet(write_version(traffic_table, fresh_path(spark, "classified-gender")))

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from paylens.functions import blank_to_null, cut_text, trim_ctl, utc_day, utc_epoch_second
 from paylens.functions.lookups import broadcast_lookup
+from paylens.session import fresh_path
 from paylens.sources import tables
+from paylens.sources.versions import write_version
 
 MEMBER_TYPES = (("province", "province"), ("country", "country"), ("Search-engine", "search_engine"))
 HOME_COUNTRY = "中国"  # China: the home country, left out of the map's colour scale
@@ -336,6 +338,11 @@ def per_second_content_uv(visits: DataFrame) -> DataFrame:
     )
 
 
+def visits_between(visits: DataFrame, start: int, end: int) -> DataFrame:
+    """Visits from epoch second ``start`` to ``end``, both whole; the bounds reach the scan."""
+    return visits.where((F.col("ts") >= F.timestamp_seconds(F.lit(start))) & (F.col("ts") < F.timestamp_seconds(F.lit(end + 1))))
+
+
 def stream_start_time(per_second: DataFrame) -> DataFrame:
     return per_second.agg(F.coalesce(F.min("second"), F.lit(0)).cast("long").alias("start_second"))
 
@@ -422,7 +429,9 @@ def _detail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_content_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return content_daily_rollup(tables.visits(spark, folder))
+    """Writes the daily content table and returns it."""
+    daily = content_daily_rollup(tables.visits(spark, folder))
+    return spark.read.parquet(write_version(daily, fresh_path(spark, "content-daily")))
 
 
 def run_daily_site_traffic(spark: SparkSession, folder: str) -> DataFrame:
@@ -504,7 +513,8 @@ def run_approx_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stream_start_time(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_start_time(per_second_dimension_uv(tables.visits(spark, folder), _dims(spark, folder)))
+    # The site total has a row for every second with a visit, so the first visit decides.
+    return stream_start_time(tables.visits(spark, folder).select(utc_epoch_second("ts").alias("second")))
 
 
 def run_region_uv_range(
@@ -512,7 +522,10 @@ def run_region_uv_range(
 ) -> DataFrame:
     dims = _dims(spark, folder)
     return region_uv_range(
-        per_second_dimension_uv(tables.visits(spark, folder), dims), dims, start_second, end_second
+        per_second_dimension_uv(visits_between(tables.visits(spark, folder), start_second, end_second), dims),
+        dims,
+        start_second,
+        end_second,
     )
 
 
@@ -520,7 +533,10 @@ def run_top_content_range(
     spark: SparkSession, folder: str, start_second: int = OCTOBER_2016[0], end_second: int = OCTOBER_2016[1]
 ) -> DataFrame:
     return top_content_range(
-        per_second_content_uv(tables.visits(spark, folder)), _detail(spark, folder), start_second, end_second
+        per_second_content_uv(visits_between(tables.visits(spark, folder), start_second, end_second)),
+        _detail(spark, folder),
+        start_second,
+        end_second,
     )
 
 

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from paylens.operators import history
 from paylens.session import fresh_path
 from paylens.sources import tables
+from paylens.sources.versions import write_version
 
 
 def ingest(
     spark: SparkSession, shops: DataFrame, pays: DataFrame, table_root: str, rejects_path: str
 ) -> DataFrame:
     """Load ``pays`` into the history table at ``table_root``; return the table."""
-    history.history_rejects(shops, pays).write.parquet(rejects_path)
-    table = history.upsert_history(spark, table_root, history.history_enrich(shops, pays))
+    write_version(history.history_rejects(shops, pays), rejects_path)
+    table = history.merge_history(spark, table_root, history.history_last_per_day(shops, pays))
     return history.read_history(table)
 
 

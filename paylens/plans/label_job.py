@@ -14,25 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from paylens.operators import labels
 from paylens.session import fresh_path
 from paylens.sources import tables
+from paylens.sources.versions import write_version
 
 
 def write_labels(views: DataFrame, pays: DataFrame, root: str, as_of: str = labels.DEFAULT_AS_OF) -> str:
-    path = f"{root}/as_of={as_of}"
-    (
-        labels.activity_labels(views, pays, as_of)
-        .repartitionByRange("entity", "entity_id")
-        .sortWithinPartitions("entity", "entity_id")
-        .write.partitionBy("entity")
-        .parquet(path)
-    )
-    return path
+    rows = labels.activity_labels(views, pays, as_of)
+    rows = rows.repartitionByRange("entity", "entity_id").sortWithinPartitions("entity", "entity_id")
+    return write_version(rows, f"{root}/as_of={as_of}", ["entity"])
 
 
 def write_label_report(views: DataFrame, pays: DataFrame, root: str) -> str:
     """The twelve fixed-cutoff counts, written once per run."""
-    path = f"{root}/report"
-    labels.activity_label_report(views, pays).write.partitionBy("entity", "log").parquet(path)
-    return path
+    return write_version(labels.activity_label_report(views, pays), f"{root}/report", ["entity", "log"])
 
 
 def run_activity_labels(spark: SparkSession, folder: str) -> DataFrame:

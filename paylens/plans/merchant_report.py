@@ -15,21 +15,17 @@ from pyspark.sql import functions as F
 
 from paylens.operators import merchants
 from paylens.sources.text import read_payment_text, read_shop_text
+from paylens.sources.versions import write_version
 
 
 def run(spark: SparkSession, shop_path: str, pay_path: str, out: str) -> DataFrame:
     """Run the job; returns the written top-10 table."""
     shops, rejects = read_shop_text(spark, shop_path)
-    shops.write.parquet(f"{out}/shops_typed")
-    rejects.write.parquet(f"{out}/shop_rejects")
-    read_payment_text(spark, pay_path).select(
-        "user_id", "shop_id", F.col("pay_text").alias("pay_time")
-    ).write.parquet(f"{out}/payments_typed")
-    shops = spark.read.parquet(f"{out}/shops_typed")
-    pays = spark.read.parquet(f"{out}/payments_typed")
-    merchants.top_shops_avg_daily(shops, pays).write.parquet(f"{out}/top_shops_avg_daily")
-    merchants.shops_by_total_turnover(shops, pays).write.parquet(
-        f"{out}/shops_by_total_turnover"
-    )
-    merchants.top_shops_per_segment(shops, pays).write.parquet(f"{out}/top_shops_per_segment")
-    return spark.read.parquet(f"{out}/top_shops_avg_daily").orderBy(F.desc("average"), "shop_id")
+    pays = read_payment_text(spark, pay_path).select("user_id", "shop_id", F.col("pay_text").alias("pay_time"))
+    write_version(rejects, f"{out}/shop_rejects")
+    shops = spark.read.parquet(write_version(shops, f"{out}/shops_typed"))
+    pays = spark.read.parquet(write_version(pays, f"{out}/payments_typed"))
+    top = write_version(merchants.top_shops_avg_daily(shops, pays), f"{out}/top_shops_avg_daily")
+    write_version(merchants.shops_by_total_turnover(shops, pays), f"{out}/shops_by_total_turnover")
+    write_version(merchants.top_shops_per_segment(shops, pays), f"{out}/top_shops_per_segment")
+    return spark.read.parquet(top).orderBy(F.desc("average"), "shop_id")

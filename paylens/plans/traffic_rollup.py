@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from paylens.operators import traffic
 from paylens.session import fresh_path
 from paylens.sources import tables
+from paylens.sources.versions import write_version
 
 
 def write_daily_tables(visits: DataFrame, dims: DataFrame, detail: DataFrame, out: str) -> dict[str, str]:
     """Write the ``dimension``, ``gender``, ``channel`` and ``content`` daily tables under
-    ``out``."""
-    paths = {name: f"{out}/{name}" for name in ("dimension", "gender", "channel", "content")}
-    traffic.traffic_daily_rollup(visits, dims).write.parquet(paths["dimension"])
-    traffic.gender_daily(visits).write.parquet(paths["gender"])
-    traffic.channel_daily(visits, detail).write.parquet(paths["channel"])
-    traffic.content_daily_rollup(visits).write.parquet(paths["content"])
-    return paths
+    ``out``; returns the path of each."""
+    daily = {
+        "dimension": traffic.traffic_daily_rollup(visits, dims),
+        "gender": traffic.gender_daily(visits),
+        "channel": traffic.channel_daily(visits, detail),
+        "content": traffic.content_daily_rollup(visits),
+    }
+    return {name: write_version(df, f"{out}/{name}") for name, df in daily.items()}
 
 
 def run_traffic_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:

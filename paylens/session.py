@@ -50,7 +50,6 @@ def work_dir(spark: SparkSession) -> str:
     if not path and spark.sparkContext.master.startswith("local"):
         # A single-machine session has no shared storage to name; its own disk is it.
         path = tempfile.mkdtemp(prefix="paylens-work-")
-        spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(

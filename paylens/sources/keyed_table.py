@@ -5,7 +5,8 @@ per month) and a small manifest naming the folder that currently holds each part
 An upsert rewrites only the partitions its batch touches, into a new folder, and then
 publishes a new manifest version with one file create.  Until that create succeeds
 readers keep seeing the previous version, so a load that stops midway leaves the table
-whole; running the load again gives the same table.
+whole; running the load again gives the same table.  Publishing relies on a rename that
+refuses to overwrite; on storage without one (most object stores) keep to one writer.
 
 Readers open only the partitions they need (a month range, say) and, because rows are
 range-partitioned and sorted by key inside each partition, Parquet row-group statistics
@@ -18,14 +19,17 @@ on whatever shared storage the path names (HDFS, S3, a local folder in tests).
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 PART = "partition_key"
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # the folder name of null and empty values
 
 
 class KeyedTable:
@@ -35,15 +39,20 @@ class KeyedTable:
         root: str,
         keys: Sequence[str],
         partition_by: str | None = None,
+        keep_seconds: float = 3600,
     ):
         """``keys`` identify a row; ``partition_by`` names a column that splits the table
         (None keeps one partition).  Writes range-partition the rows by (partition, keys)
         over the session's shuffle partitions, which adaptive execution coalesces, and
-        sort them within files."""
+        sort them within files.  What this object wrote and later replaced is removed after
+        ``keep_seconds``, which readers of an old version have to finish."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.partition_by = partition_by
+        self.keep_seconds = keep_seconds
+        self._made: set[str] = set()  # folders and manifests written by this object
+        self._replaced: list[tuple[float, str]] = []
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -90,6 +99,21 @@ class KeyedTable:
         if not self._fs.rename(tmp, final):
             self._fs.delete(tmp, False)
             raise RuntimeError(f"another writer published {final}")
+        self._made.add(f"_manifest/{name}")
+
+    def _retire(self, old: dict | None, new: dict) -> None:
+        """Note what ``new`` replaces and remove what was replaced long enough ago, as far
+        as this object wrote it."""
+        now = time.time()
+        if old is not None:
+            gone = set(old["partitions"].values()) - set(new["partitions"].values())
+            gone.add(f"_manifest/v{old['version']:010d}.json")
+            self._replaced += [(now, p) for p in sorted(gone & self._made)]
+        due = [p for t, p in self._replaced if now - t >= self.keep_seconds]
+        self._replaced = [(t, p) for t, p in self._replaced if now - t < self.keep_seconds]
+        for p in due:
+            self._fs.delete(self._Path(f"{self.root}/{p}"), True)
+            self._made.discard(p)
 
     def exists(self) -> bool:
         return self.manifest() is not None
@@ -107,17 +131,13 @@ class KeyedTable:
         }
         if not chosen:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.root}/{rel}" for _, rel in sorted(chosen.items())]
-        return self.spark.read.schema(schema).parquet(*paths)
+        paths = [self._Path(f"{self.root}/{rel}").toString() for _, rel in sorted(chosen.items())]
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
     def partitions(self) -> list[str]:
         m = self.manifest()
         return sorted(m["partitions"]) if m else []
 
-    def last_tag(self) -> str | None:
-        m = self.manifest()
-        return m.get("tag") if m else None
-
     # ---------------------------------------------------------------- writes
 
     def _part_col(self):
@@ -125,10 +145,11 @@ class KeyedTable:
             return F.lit("all")
         return F.col(self.partition_by).cast("string")
 
-    def upsert(self, batch: DataFrame, tag: str | None = None, stage: bool = True) -> None:
+    def upsert(self, batch: DataFrame, rising: str | None = None, stage: bool = True) -> None:
         """Replace the row of every key in ``batch`` by the batch's row and keep all other
-        rows.  ``batch`` must hold each key once.  ``tag`` is stored in the manifest
-        (streaming sinks use the batch id to recognise a replayed batch).  ``stage=False``
+        rows.  ``batch`` must hold each key once.  ``rising`` names a column that never
+        falls, such as a running total: rows that do not raise it are left out, so an old
+        batch changes nothing.  ``stage=False``
         caches the batch instead of writing it to a staging folder, for small
         micro-batches."""
         m = self.manifest()
@@ -148,12 +169,19 @@ class KeyedTable:
         if self.partition_by is None:
             touched = ["all"]
         else:
-            touched = [r[0] for r in staged.select(PART).distinct().collect()]
+            touched = sorted({r[0] or NO_VALUE for r in staged.select(PART).distinct().collect()})
         if m is not None:
             if list(m["columns"]) != cols:
                 staged = staged.select(*m["columns"], PART)
                 cols = list(m["columns"])
             kept = self.read([p for p in touched if p in m["partitions"]])
+            if rising:
+                stored = kept.select(*self.keys, F.col(rising).alias("_stored"))
+                staged = staged.join(stored, self.keys, "left")
+                staged = staged.where(F.col("_stored").isNull() | (F.col(rising) > F.col("_stored"))).drop("_stored")
+                if staged.isEmpty():
+                    self._unstage(cached, stage_path if stage else None)
+                    return
             kept = kept.withColumn(PART, self._part_col()).join(
                 staged.select(*self.keys), self.keys, "left_anti"
             )
@@ -171,20 +199,20 @@ class KeyedTable:
                 .parquet(f"{self.root}/{load}")
             )
         parts = dict(m["partitions"]) if m else {}
-        for p in touched:
-            # An empty batch on an empty table writes no folder for its partition.
-            if self._fs.exists(self._Path(f"{self.root}/{load}/{PART}={p}")):
-                parts[p] = f"{load}/{PART}={p}"
-        self._publish(
-            {
-                "version": version,
-                "columns": cols,
-                "schema": schema,
-                "partitions": parts,
-                "tag": tag,
-            }
-        )
-        if stage:
+        # Spark escapes values in folder names, so the folders are listed, not guessed; an
+        # empty batch on an empty table writes none.
+        for st in self._fs.listStatus(self._Path(f"{self.root}/{load}")) if touched else []:
+            name = st.getPath().getName()
+            if name.startswith(f"{PART}="):
+                parts[unquote(name.removeprefix(f"{PART}="))] = f"{load}/{name}"
+                self._made.add(f"{load}/{name}")
+        new = {"version": version, "columns": cols, "schema": schema, "partitions": parts}
+        self._publish(new)
+        self._retire(m, new)
+        self._unstage(cached, stage_path if stage else None)
+
+    def _unstage(self, cached: DataFrame, stage_path: str | None) -> None:
+        if stage_path:
             self._fs.delete(self._Path(stage_path), True)
         else:
             cached.unpersist()

@@ -69,3 +69,21 @@ def publish(messages: DataFrame, servers: str, topic: str) -> None:
         .option("topic", topic)
         .save()
     )
+
+
+def publish_files(messages: DataFrame, path: str, partitions: int = 64) -> None:
+    """Write ``seq, msg_key, msg_value`` rows as message files, an archive that
+    ``read_message_files`` replays.  A key keeps to one partition, where offsets follow
+    ``seq``, so log order per key is kept."""
+    (
+        messages.select(
+            F.pmod(F.xxhash64("msg_key"), F.lit(partitions)).cast("int").alias("partition_id"),
+            F.col("seq").cast("long").alias("msg_offset"),
+            "msg_key",
+            "msg_value",
+            F.current_timestamp().alias("publish_time"),
+        )
+        .repartition("partition_id")
+        .sortWithinPartitions("partition_id", "msg_offset")
+        .write.parquet(path)
+    )

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paylens.functions import blank_to_null, parse_ts19, trim_ctl
+from paylens.session import fresh_path
 from paylens.sources import tables
+from paylens.sources.topic import publish_files
 from paylens.streaming.sinks import JdbcCounterSink, KeyedSink
 
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -135,8 +137,8 @@ def start_counters(
     # The snapshot grows with the shop table, so it is not hinted for broadcast; Spark
     # broadcasts it only when its measured size is under the broadcast threshold.
     cities = shop_cities(snapshot_shops(spark, shops, f"{root}/shop_snapshots"))
-    shop_sink = shop_sink or KeyedSink(spark, f"{root}/merchant_trade", ["shop_id"])
-    city_sink = city_sink or KeyedSink(spark, f"{root}/city_trade", ["city_name"])
+    shop_sink = shop_sink or KeyedSink(spark, f"{root}/merchant_trade", ["shop_id"], total="trade_count")
+    city_sink = city_sink or KeyedSink(spark, f"{root}/city_trade", ["city_name"], total="trade_count")
     qs = [
         decoded.where(F.col("shop_id").isNull())
         .select("partition_id", "msg_offset", "msg_key", "msg_value")
@@ -235,4 +237,7 @@ from user_pay
 
 
 def run_publish_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return publish_payments(tables.payments(spark, folder))
+    """Publishes the payment log as message files and returns the messages in them."""
+    path = fresh_path(spark, "published-payments")
+    publish_files(publish_payments(tables.payments(spark, folder)), path)
+    return spark.read.parquet(path).select(F.col("msg_offset").alias("seq"), "msg_key", "msg_value")

@@ -1,7 +1,8 @@
 """Keyed streaming sink: each micro-batch carries absolute values per key (running
 totals from update-mode state) and is merged into a ``KeyedTable`` with its time of
-update.  Writing totals, never increments, makes a replayed batch harmless; the batch
-id is stored with each version so a batch already published is skipped outright."""
+update.  Totals only rise, so a stored total gives way to a greater one only: a replayed
+or late batch changes nothing, and a stream that starts again from the beginning with a new
+checkpoint takes over as soon as it has caught up."""
 
 from __future__ import annotations
 
@@ -23,17 +24,17 @@ class KeyedSink:
         keys: Sequence[str],
         partition_by: str | None = None,
         stamp: str | None = "update_time",
+        total: str | None = None,
     ):
+        """``total`` names the running total; without it every batch overwrites."""
         self.table = KeyedTable(spark, root, keys, partition_by=partition_by)
         self.stamp = stamp
+        self.total = total
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.table.last_tag()
-        if last is not None and int(last) >= batch_id:
-            return
         if self.stamp:
             batch = batch.withColumn(self.stamp, F.current_timestamp())
-        self.table.upsert(batch, tag=str(batch_id), stage=False)
+        self.table.upsert(batch, rising=self.total, stage=False)
 
     def read(self) -> DataFrame:
         df = self.table.read()
@@ -43,8 +44,8 @@ class KeyedSink:
 class JdbcCounterSink:
     """Keyed counter table in a relational database.  Each micro-batch's absolute totals
     are written in parallel to a staging table and merged into the target with one
-    MERGE statement in one transaction: insert new keys, overwrite the count and stamp
-    the update time of existing ones.  Replaying a batch writes the same totals again."""
+    MERGE statement in one transaction: insert new keys, raise the count and stamp the
+    update time of existing ones.  A replayed or late batch changes nothing."""
 
     def __init__(self, spark: SparkSession, url: str, table: str, key: str, driver: str | None = None):
         self.spark = spark
@@ -67,7 +68,7 @@ class JdbcCounterSink:
             self.url,
             [
                 f"MERGE INTO {self.table} t USING {staging} s ON t.{q(k)} = s.{q(k)} "
-                f"WHEN MATCHED THEN UPDATE SET {q('trade_count')} = s.{q('trade_count')}, "
+                f"WHEN MATCHED AND s.{q('trade_count')} > t.{q('trade_count')} THEN UPDATE SET {q('trade_count')} = s.{q('trade_count')}, "
                 f"{q('update_time')} = CURRENT_TIMESTAMP "
                 f"WHEN NOT MATCHED THEN INSERT ({q(k)}, {q('trade_count')}, {q('update_time')}) "
                 f"VALUES (s.{q(k)}, s.{q('trade_count')}, CURRENT_TIMESTAMP)"

@@ -1,8 +1,9 @@
 """Live visitor counts per second from the visit stream.
 
-Distinct visitors per (second, member) are kept as a small set of visitor ids per key
-in update-mode aggregation state; repeated deliveries of a visit add nothing to a set,
-so no separate deduplication state is needed.  The watermark is set on the visit's
+Distinct visitors per (second, member) are kept as sets of visitor ids in update-mode
+aggregation state, each set split by a hash of the visitor so that a busy second of the
+whole site is shared between tasks; the parts add up on reading. Repeated deliveries of a
+visit add nothing to a set, so no separate deduplication state is needed.  The watermark is set on the visit's
 second with an allowed lateness of ten minutes: keys older than that are evicted from
 state, which bounds it, and visits arriving later than that are dropped.  Each batch
 merges the current counts into a keyed table partitioned by hour; since updates reach
@@ -19,18 +20,21 @@ from paylens.operators.traffic import memberships
 from paylens.streaming.sinks import KeyedSink
 
 ALLOWED_LATENESS = "10 minutes"
+PARTS = 16  # of each set of visitors
 
 
 def _seconds(visits: DataFrame, lateness: str) -> DataFrame:
-    return visits.withColumn("sec_ts", F.date_trunc("second", F.col("ts"))).withWatermark(
-        "sec_ts", lateness
-    )
+    # Seconds are cut down and the watermark itself counts as late, so it waits one more.
+    part = F.pmod(F.xxhash64("visitor_id"), F.lit(PARTS)).cast("int")
+    rows = visits.withColumns({"sec_ts": F.date_trunc("second", F.col("ts")), "part": part})
+    return rows.withWatermark("sec_ts", f"{lateness} 1 second")
 
 
 def _finish(agg: DataFrame, key: str) -> DataFrame:
     return agg.select(
         F.unix_seconds(F.col("sec_ts")).alias("second"),
         key,
+        "part",
         F.size("visitors").cast("long").alias("uv"),
     )
 
@@ -39,7 +43,7 @@ def dimension_uv(visits: DataFrame, dims: DataFrame, lateness: str = ALLOWED_LAT
     v = _seconds(visits.select("ts", "visitor_id", "province", "country", "search_engine"), lateness)
     agg = (
         memberships(v, dims)
-        .groupBy("sec_ts", "dime_id")
+        .groupBy("sec_ts", "dime_id", "part")
         .agg(F.collect_set("visitor_id").alias("visitors"))
     )
     return _finish(agg.withColumn("dime_id", F.col("dime_id").cast("int")), "dime_id")
@@ -47,10 +51,21 @@ def dimension_uv(visits: DataFrame, dims: DataFrame, lateness: str = ALLOWED_LAT
 
 def content_uv(visits: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
     v = _seconds(visits.where(F.col("content_id").isNotNull()).select("ts", "visitor_id", "content_id"), lateness)
-    agg = v.groupBy("sec_ts", "content_id").agg(F.collect_set("visitor_id").alias("visitors"))
+    agg = v.groupBy("sec_ts", "content_id", "part").agg(F.collect_set("visitor_id").alias("visitors"))
     return _finish(agg, "content_id")
 
 
+class PerSecondSink(KeyedSink):
+    """Keeps the parts of each count and adds them up on reading."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str):
+        super().__init__(spark, root, ["second", key, "part"], partition_by="span", stamp=None, total="uv")
+        self.key = key
+
+    def read(self) -> DataFrame:
+        return super().read().groupBy("second", self.key).agg(F.sum("uv").alias("uv"))
+
+
 def start_per_second_table(
     spark: SparkSession,
     per_second: DataFrame,
@@ -58,12 +73,12 @@ def start_per_second_table(
     root: str,
     trigger: dict | None = None,
     partition_seconds: int = 3600,
-) -> tuple[StreamingQuery, KeyedSink]:
+) -> tuple[StreamingQuery, PerSecondSink]:
     """Run an update-mode per-second count into a keyed table at ``root``, partitioned
     into spans of ``partition_seconds`` (an hour by default: a live batch then rewrites
     one or two partitions; a replay of weeks in a few large batches is better served by
     day-long partitions)."""
-    sink = KeyedSink(spark, f"{root}/table", ["second", key], partition_by="span", stamp=None)
+    sink = PerSecondSink(spark, f"{root}/table", key)
     span = F.floor(F.col("second") / F.lit(partition_seconds)).cast("long").alias("span")
     q = (
         per_second.select("*", span)

@@ -46,9 +46,8 @@ def odd_folder() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="paylens-test-"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    shared = session.conf.get("spark.checkpoint.dir", None)
+    session.sparkContext.setCheckpointDir(shared or tempfile.mkdtemp(prefix="paylens-test-"))
     session.sparkContext.setLogLevel("ERROR")
     session.conf.set("spark.sql.maxMetadataStringLength", "4000")
     yield session

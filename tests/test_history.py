@@ -7,6 +7,7 @@ from paylens.operators import history as h
 from paylens.plans import history_ingest as job
 from paylens.session import fresh_path
 from paylens.sources import tables
+from paylens.sources.versions import read_latest
 from tests.conftest import assert_same_rows, rows_of_spark
 
 CASES = [
@@ -35,9 +36,9 @@ def test_ingest_equals_last_per_day_and_reruns_are_idempotent(spark, odd_folder,
     root = fresh_path(spark, "history-test")
     out = job.ingest(spark, shops, pays, f"{root}/t", f"{root}/r")
     assert_same_rows(out, odd_duck, h.HISTORY_LAST_PER_DAY_SQL)
-    again = job.ingest(spark, shops, pays, f"{root}/t", f"{root}/r2")
+    again = job.ingest(spark, shops, pays, f"{root}/t", f"{root}/r")
     assert_same_rows(again, odd_duck, h.HISTORY_LAST_PER_DAY_SQL)
-    rejects = spark.read.parquet(f"{root}/r")
+    rejects = read_latest(spark, f"{root}/r")
     assert rejects.count() + h.history_enrich(shops, pays).count() == pays.count()
 
 
