@@ -27,7 +27,7 @@ from paylens.sources.tables import read_table
 
 PERIOD = 21
 COVER = (0, 1, 4, 14, 16)  # every difference modulo 21 occurs between two of these
-CHUNK_CHARS = 8_000_000
+CHUNK_CHARS = 4_000_000
 STEP_1, STEP_2 = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F  # odd factors of the two rolling hashes
 
 HASHES = "part int, chunk int, high binary, low binary, twice binary"
@@ -168,8 +168,9 @@ def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         raise ValueError(f"window must be over {PERIOD} words, not {window}")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = max(tasks, chars // (4 * CHUNK_CHARS))
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(4 * parts)).cast("int")
+    n_chunks = max(2 * tasks, chars // CHUNK_CHARS)
+    parts = max(1, n_chunks // 4)  # owners hold more than a chunk, as they only compare hashes
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).cast("int")
     chunks = docs.select(chunk.alias("chunk"), F.col("doc_id").cast("long").alias("doc_id"), "text").groupBy("chunk")
 
     def anchors(key: tuple, table: pa.Table) -> pa.Table:
