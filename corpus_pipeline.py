@@ -29,20 +29,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     groups = simhash.near_duplicates(spark, docs.where("doc_id is not null"))
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     same = Window.partitionBy("doc_id").orderBy("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("_row", F.row_number().over(same)).where("_row = 1").drop("_row")
+    kept = docs.join(first, "doc_id", "left_semi").select("doc_id", F.struct("*").alias("doc"))
+    kept = kept.withColumn("row", F.row_number().over(same)).where("row = 1").select("doc.*")
     return kept.unionByName(docs.where("doc_id is null"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, personal data replaced by its kind in brackets."""
-    found = pii.with_spans(docs, pii.fit_judge(docs))
-    masked = found.withColumn("text", pii.redact(F.col("text"), F.col("spans")))
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    masked = pii.with_spans(rows, pii.fit_judge(docs)).select("doc", pii.redact(F.col("text"), F.col("spans")).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return masked.select(*[new[f.name].cast(f.dataType).alias(f.name) if f.name in new else F.col("doc")[f.name].alias(f.name) for f in docs.schema])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated so that small sources weigh more, in training order."""
-    return mixing.mix(docs, mixing.source_rates(docs)).select(*docs.columns)
+    return mixing.mix(docs, mixing.source_rates(docs), number=None)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

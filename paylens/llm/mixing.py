@@ -56,30 +56,30 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, flatt
     return sizes.select("source", rate.alias("rate"))
 
 
-def mix(docs: DataFrame, rates: DataFrame, seed: int = 11) -> DataFrame:
+def mix(docs: DataFrame, rates: DataFrame, seed: int = 11, number: str | None = "copy_no") -> DataFrame:
     """``docs`` repeated by the rate of their source and shuffled globally, with the number
-    of each copy, from 1, in ``copy_no``.
+    of each copy, from 1, in the column ``number`` (None adds none).
 
     Rows without a ``doc_id`` are hashed by their text; repeated rows get the same number of
-    copies; an empty table stays empty; further columns stay, but one named ``copy_no`` is
-    replaced."""
-    steps = rates.select(F.col("source").alias("_source"), F.when(F.col("rate") > 0, poisson_steps(F.col("rate"))).alias("_steps"))
+    copies; an empty table stays empty; further columns stay, but one named as ``number``
+    is replaced."""
+    steps = rates.select("source", F.when(F.col("rate") > 0, poisson_steps(F.col("rate"))).alias("steps")).alias("r")
     if rates.count() <= BROADCAST_SOURCES:
-        steps = F.broadcast(steps)
-    key = F.coalesce(F.col("doc_id").cast("string"), F.col("text"))
-    copies = F.coalesce(F.size(F.filter("_steps", lambda p: p <= uniform(seed, key))), F.lit(0))
-    kept = docs.columns if "copy_no" not in docs.columns else [c for c in docs.columns if c != "copy_no"]
-    return (
-        docs.select(*kept)
-        .join(steps, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_copies", copies)
-        .where("_copies > 0")
-        .select(*kept, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy_no"))
-        .withColumn("_place", F.xxhash64(F.lit(seed + 1), key, "copy_no"))
-        .repartition("_place")
-        .sortWithinPartitions("_place")
-        .drop("_place")
+        steps = F.broadcast(steps).alias("r")
+    # A document travels as one column, so its own column names cannot clash with these.
+    own = F.struct(*[c for c in docs.columns if c != number])
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.col("text")).alias("key"), "source", own.alias("doc")).alias("d")
+    copies = F.coalesce(F.size(F.filter("steps", lambda p: p <= uniform(seed, "key"))), F.lit(0))
+    mixed = (
+        rows.join(steps, F.col("d.source").eqNullSafe(F.col("r.source")))
+        .select("key", "doc", copies.alias("copies"))
+        .where("copies > 0")
+        .select("key", "doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+        .select("doc", "copy", F.xxhash64(F.lit(seed + 1), "key", "copy").alias("place"))
+        .repartition("place")
+        .sortWithinPartitions("place")
     )
+    return mixed.select("doc.*", *([F.col("copy").alias(number)] if number else []))
 
 
 def run_mixture(spark: SparkSession, folder: str) -> DataFrame:
