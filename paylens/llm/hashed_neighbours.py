@@ -34,7 +34,7 @@ class Hashing:
     tables: int = 3
     directions: int = 6
     width: float = 2.0
-    probes: int = 80
+    probes: int = 140
     seed: int = 1
 
     def cells(self, vectors: np.ndarray, table: int) -> np.ndarray:
