@@ -44,7 +44,7 @@ class KeyedSink:
 class JdbcCounterSink:
     """Keyed counter table in a relational database.  Each micro-batch's absolute totals
     are written in parallel to a staging table and merged into the target with one
-    MERGE statement in one transaction: insert new keys, raise the count and stamp the
+    statement in one transaction: insert new keys, raise the count and stamp the
     update time of existing ones.  A replayed or late batch changes nothing."""
 
     def __init__(self, spark: SparkSession, url: str, table: str, key: str, driver: str | None = None):
@@ -60,21 +60,10 @@ class JdbcCounterSink:
         return {"driver": self.driver} if self.driver else {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        staging = self.staging
-        batch.select(self.key, "trade_count").write.jdbc(self.url, staging, mode="overwrite", properties=self._props())
-        k, q = self.key, jdbc.quote
-        jdbc.execute(
-            self.spark,
-            self.url,
-            [
-                f"MERGE INTO {self.table} t USING {staging} s ON t.{q(k)} = s.{q(k)} "
-                f"WHEN MATCHED AND s.{q('trade_count')} > t.{q('trade_count')} THEN UPDATE SET {q('trade_count')} = s.{q('trade_count')}, "
-                f"{q('update_time')} = CURRENT_TIMESTAMP "
-                f"WHEN NOT MATCHED THEN INSERT ({q(k)}, {q('trade_count')}, {q('update_time')}) "
-                f"VALUES (s.{q(k)}, s.{q('trade_count')}, CURRENT_TIMESTAMP)"
-            ],
-            self.driver,
-        )
+        counts = batch.select(self.key, "trade_count")
+        counts.write.jdbc(self.url, self.staging, mode="overwrite", properties=self._props())
+        merge = jdbc.raise_totals_sql(self.url, self.table, self.staging, self.key, "trade_count", "update_time")
+        jdbc.execute(self.spark, self.url, [merge], self.driver)
 
     def read(self) -> DataFrame:
         return self.spark.read.jdbc(self.url, self.table, properties=self._props())

@@ -116,3 +116,16 @@ def test_approx_payers_within_bound(spark, folder, duck):
 
 def test_date_parameters():
     assert str(parse_date_text("2016.02.01")) == str(parse_date_text("20160201")) == "2016-02-01"
+
+
+def test_statements_follow_the_database():
+    merge = lambda url: jdbc.raise_totals_sql(url, "trade", "fresh", "shop_id", "n", "at")
+    assert merge("jdbc:mysql://host/db") == (
+        "INSERT INTO trade (`shop_id`, `n`, `at`) SELECT s.`shop_id`, s.`n`, CURRENT_TIMESTAMP FROM fresh s "
+        "ON DUPLICATE KEY UPDATE `at` = IF(s.`n` > trade.`n`, CURRENT_TIMESTAMP, trade.`at`), `n` = GREATEST(trade.`n`, s.`n`)"
+    )
+    assert merge("jdbc:postgresql://host/db") == (
+        'INSERT INTO trade AS t ("shop_id", "n", "at") SELECT s."shop_id", s."n", CURRENT_TIMESTAMP FROM fresh s '
+        'ON CONFLICT ("shop_id") DO UPDATE SET "n" = EXCLUDED."n", "at" = EXCLUDED."at" WHERE EXCLUDED."n" > t."n"'
+    )
+    assert merge("jdbc:derby:memory:x").startswith('MERGE INTO trade t USING fresh s ON t."shop_id" = s."shop_id"')
