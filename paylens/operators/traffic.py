@@ -31,8 +31,11 @@ OCTOBER_2016 = (1475280000, 1477958399)
 def distinct_visits(visits: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per visit: repeated deliveries of a visit_id are identical copies, so a
     ``distinct`` over the columns a report needs removes them.  It plans as a hash
-    aggregate on those columns (no sort), partially applied in every task."""
+    aggregate on those columns (no sort), partially applied in every task.  A table
+    without ``visit_id`` holds every visit once already."""
     cols = columns or visits.columns
+    if "visit_id" not in visits.columns:
+        return visits.select(*cols)
     if "visit_id" not in cols:
         cols = ["visit_id", *cols]
     return visits.select(*cols).distinct()

@@ -3,8 +3,8 @@
 Writes the four daily tables the dashboards read: traffic per dimension member (site
 total, provinces, countries, search engines), per gender label, per content channel and
 per content item.
-Each table reads only the visit columns it needs (a pruned Parquet scan) and removes
-repeated deliveries over that projection; nothing as large as the visit log is cached.
+Repeated deliveries are removed once; the visits left are written to the output folder, and
+each table then reads only the columns it needs from there.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from paylens.sources.versions import write_version
 def write_daily_tables(visits: DataFrame, dims: DataFrame, detail: DataFrame, out: str) -> dict[str, str]:
     """Write the ``dimension``, ``gender``, ``channel`` and ``content`` daily tables under
     ``out``; returns the path of each."""
+    once = write_version(traffic.distinct_visits(visits).drop("visit_id"), f"{out}/visits_once")
+    visits = visits.sparkSession.read.parquet(once)
     daily = {
         "dimension": traffic.traffic_daily_rollup(visits, dims),
         "gender": traffic.gender_daily(visits),
