@@ -159,15 +159,17 @@ def _parse(lines: list[str]):
     return int(feature), float(cut), low, _parse(lines)
 
 
-def fit_judge(docs: DataFrame, sample_docs: int = 20_000, trees: int = 8, depth: int = 3, precision: float = 0.98) -> SpanJudge:
-    """Trains on the candidates of at most ``sample_docs`` documents that hold digits or @,
-    drawn by a hash of their text.  A candidate counts as personal data if it covers a base
+def fit_judge(docs: DataFrame, sample_docs: int = 60_000, trees: int = 8, depth: int = 3, precision: float = 0.98) -> SpanJudge:
+    """Trains on the candidates in about ``sample_docs`` documents, drawn by a hash of id and
+    text wherever they lie, so that no task gathers them; copies count once.  A candidate counts as personal data if it covers a base
     span; its features do not include the validity checks.  The threshold is the lowest
     margin at which candidates kept out of the training reach ``precision``.  Without
     candidates of both classes none is ever taken."""
     text = F.coalesce("text", F.lit(""))
-    drawn = docs.select(text.alias("text")).where(F.col("text").rlike("[0-9]{3}|@") & (F.length("text") < 20_000))
-    drawn = drawn.withColumn("at", F.xxhash64("text")).orderBy("at").limit(sample_docs)
+    share = min(1.0, sample_docs / max(1, docs.count()))
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000_007)) < share * 1_000_000_007)
+    drawn = drawn.select(text.alias("text")).where(F.col("text").rlike("[0-9]{3}|@") & (F.length("text") < 20_000))
+    drawn = drawn.withColumn("at", F.xxhash64("text")).dropDuplicates(["at"])
     each = drawn.select("at", base_spans(F.col("text")).alias("base"), F.explode(proposed_spans(F.col("text"))).alias("span"))
     covers = F.exists("base", lambda b: (b["start"] >= F.col("span.start")) & (b["end"] <= F.col("span.end")))
     rows = each.select(
