@@ -67,10 +67,13 @@ def _per_pay(shops: DataFrame) -> DataFrame:
 
 
 def shop_turnover(shops: DataFrame, pays: DataFrame) -> DataFrame:
-    """Known shops with payments: ``per_pay`` (null as 0), ``payments``, ``total_pay``."""
+    return turnover(shops, shop_payment_count(pays))
+
+
+def turnover(shops: DataFrame, counts: DataFrame) -> DataFrame:
+    """Known shops of ``counts``: ``per_pay`` (null as 0), ``payments``, ``total_pay``."""
     return (
-        shop_payment_count(pays)
-        .join(_per_pay(shops), "shop_id")
+        counts.join(_per_pay(shops), "shop_id")
         .select(
             "shop_id",
             "per_pay",
@@ -81,10 +84,14 @@ def shop_turnover(shops: DataFrame, pays: DataFrame) -> DataFrame:
 
 
 def shop_avg_daily_turnover(shops: DataFrame, pays: DataFrame) -> DataFrame:
-    """Average turnover per day with a payment, for every known shop with a dated payment."""
+    return average_turnover(shops, shop_pay_stats(pays))
+
+
+def average_turnover(shops: DataFrame, stats: DataFrame) -> DataFrame:
+    """Average turnover per day with a payment, for every known shop of ``stats`` with a
+    dated payment."""
     return (
-        shop_pay_stats(pays)
-        .where(F.col("active_days") > 0)
+        stats.where(F.col("active_days") > 0)
         .join(_per_pay(shops), "shop_id")
         .select(
             "shop_id",
@@ -97,22 +104,21 @@ def shop_avg_daily_turnover(shops: DataFrame, pays: DataFrame) -> DataFrame:
 
 
 def top_shops_avg_daily(shops: DataFrame, pays: DataFrame, k: int = 10) -> DataFrame:
+    return highest_average(shop_avg_daily_turnover(shops, pays), k)
+
+
+def highest_average(averages: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` shops with the highest average daily turnover (rounded value), ties by id.
     ``orderBy`` + ``limit`` plans as a single TakeOrderedAndProject, a per-task top-k."""
-    return (
-        shop_avg_daily_turnover(shops, pays)
-        .orderBy(F.desc("average"), F.asc("shop_id"))
-        .limit(k)
-        .select("shop_id", "average")
-    )
+    return averages.orderBy(F.desc("average"), F.asc("shop_id")).limit(k).select("shop_id", "average")
 
 
 def shops_by_total_turnover(shops: DataFrame, pays: DataFrame) -> DataFrame:
-    return (
-        shop_turnover(shops, pays)
-        .select("shop_id", "total_pay")
-        .orderBy(F.desc("total_pay"), F.asc("shop_id"))
-    )
+    return highest_total(shop_turnover(shops, pays))
+
+
+def highest_total(totals: DataFrame) -> DataFrame:
+    return totals.select("shop_id", "total_pay").orderBy(F.desc("total_pay"), F.asc("shop_id"))
 
 
 def shop_daily_turnover(shops: DataFrame, pays: DataFrame) -> DataFrame:
@@ -205,13 +211,23 @@ def top_shops_per_segment(
     cities: Sequence[str] = DEFAULT_SEGMENT_CITIES,
     categories: Sequence[str] = DEFAULT_SEGMENT_CATEGORIES,
     k: int = 5,
+) -> DataFrame:
+    return top_of_segments(shops, shop_payment_count(pays), cities, categories, k)
+
+
+def top_of_segments(
+    shops: DataFrame,
+    counts: DataFrame,
+    cities: Sequence[str] = DEFAULT_SEGMENT_CITIES,
+    categories: Sequence[str] = DEFAULT_SEGMENT_CATEGORIES,
+    k: int = 5,
 ) -> DataFrame:
     """The ``k`` shops with most payments per (city, level-3 category) segment.  The
     window runs over one row per shop, after the log is aggregated."""
     seg = shops.select(
         "shop_id", blank_to_null("city_name").alias("city_name"), "cate_3_name"
     ).where(F.col("city_name").isin(list(cities)) & F.col("cate_3_name").isin(list(categories)))
-    counted = shop_payment_count(pays).join(seg, "shop_id")
+    counted = counts.join(seg, "shop_id")
     w = Window.partitionBy("city_name", "cate_3_name").orderBy(F.desc("payments"), F.asc("shop_id"))
     return (
         counted.withColumn("rank", F.row_number().over(w))
