@@ -380,12 +380,15 @@ def traffic_snapshots(
     dim_second: DataFrame, content_second: DataFrame, dims: DataFrame, detail: DataFrame, k: int = 15
 ) -> DataFrame:
     """Per second: the member list and the top-k content list, each sorted by uv
-    descending then id.  Lists are bounded: members by the lookup, content by k."""
-    names = broadcast_lookup(dims.select(F.col("id").alias("dime_id"), F.col("value").alias("name")))
+    descending then id.  Lists are bounded: members by the lookup, content by k.  Members
+    without a name and items without a detail row keep their second but not a place in its
+    lists, so each per-second table is read once."""
+    names = broadcast_lookup(dims.select("id", F.col("value").alias("name")))
+    member = F.struct((-F.col("uv")).alias("k"), "dime_id", "name", "uv")
     area = (
-        dim_second.join(names, "dime_id")
+        dim_second.join(names, F.col("dime_id") == F.col("id"), "left")
         .groupBy("second")
-        .agg(F.sort_array(F.collect_list(F.struct((-F.col("uv")).alias("k"), "dime_id", "name", "uv"))).alias("a"))
+        .agg(F.sort_array(F.collect_list(F.when(F.col("id").isNotNull(), member))).alias("a"))
         .select(
             "second",
             F.transform("a", lambda x: F.struct(
@@ -394,14 +397,13 @@ def traffic_snapshots(
         )
     )
     rank = Window.partitionBy("second").orderBy(F.desc("uv"), F.asc("content_id"))
+    item = F.struct((-F.col("uv")).alias("k"), "content_id", "uv", "url", "title")
     content = (
         content_second.withColumn("rn", F.row_number().over(rank))
         .where(F.col("rn") <= k)
-        .join(detail.select("content_id", "url", "title"), "content_id")
+        .join(detail.select(F.col("content_id").alias("id"), "url", "title"), F.col("content_id") == F.col("id"), "left")
         .groupBy("second")
-        .agg(
-            F.sort_array(F.collect_list(F.struct((-F.col("uv")).alias("k"), "content_id", "uv", "url", "title"))).alias("c")
-        )
+        .agg(F.sort_array(F.collect_list(F.when(F.col("id").isNotNull(), item))).alias("c"))
         .select(
             "second",
             F.transform("c", lambda x: F.struct(
@@ -410,13 +412,10 @@ def traffic_snapshots(
             )).alias("content"),
         )
     )
-    seconds = dim_second.select("second").unionByName(content_second.select("second")).distinct()
     empty_area = F.array().cast("array<struct<dime_id:int,name:string,uv:bigint>>")
     empty_content = F.array().cast("array<struct<content_id:bigint,uv:bigint,url:string,title:string>>")
-    return (
-        seconds.join(area, "second", "left")
-        .join(content, "second", "left")
-        .select("second", F.coalesce("area", empty_area).alias("area"), F.coalesce("content", empty_content).alias("content"))
+    return area.join(content, "second", "full").select(
+        "second", F.coalesce("area", empty_area).alias("area"), F.coalesce("content", empty_content).alias("content")
     )
 
 
