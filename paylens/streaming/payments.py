@@ -71,18 +71,15 @@ def shop_cities(shops: DataFrame) -> DataFrame:
     )
 
 
-def city_counts(decoded: DataFrame, cities: DataFrame) -> DataFrame:
-    return (
-        decoded.where(F.col("shop_id").isNotNull())
-        .join(cities, "shop_id")
-        .groupBy("city_name")
-        .agg(F.count(F.lit(1)).alias("trade_count"))
-    )
+def city_counts(shop_totals: DataFrame, cities: DataFrame) -> DataFrame:
+    """Total per city of the totals per shop."""
+    return shop_totals.join(cities, "shop_id").groupBy("city_name").agg(F.sum("trade_count").alias("trade_count"))
 
 
-def city_rejects(decoded: DataFrame, cities: DataFrame) -> DataFrame:
-    """Decoded messages whose shop is unknown or has no city."""
-    return decoded.where(F.col("shop_id").isNotNull()).join(cities, "shop_id", "left_anti").select(
+def without_city(decoded: DataFrame, cities: DataFrame) -> DataFrame:
+    """Messages that count for no city: ``shop_id`` is null where the value does not decode;
+    any other shop is unknown or has no city."""
+    return decoded.join(cities, "shop_id", "left_anti").select(
         "partition_id", "msg_offset", "msg_key", "msg_value", "shop_id"
     )
 
@@ -93,7 +90,6 @@ class CounterJob:
     shop_sink: KeyedSink | JdbcCounterSink
     city_sink: KeyedSink | JdbcCounterSink
     rejects_path: str
-    city_rejects_path: str
 
     def await_all(self) -> None:
         for q in self.queries:
@@ -129,9 +125,12 @@ def start_counters(
     city_sink: KeyedSink | JdbcCounterSink | None = None,
 ) -> CounterJob:
     """Start the counter job over a message stream.  ``root`` (shared storage) holds the
-    checkpoints, the shop snapshot and the quarantine tables, and by default the two
+    checkpoints, the shop snapshot and the quarantine table, and by default the two
     counter tables (pass database sinks to keep them in a database instead).
-    ``trigger`` defaults to a micro-batch every five seconds."""
+    ``trigger`` defaults to a micro-batch every five seconds.
+
+    Only shops are counted from the messages; city totals are sums of the stored shop
+    totals, so a batch that stops between the two tables is made good when it runs again."""
     trigger = trigger or {"processingTime": "5 seconds"}
     decoded = decode(messages)
     # The snapshot grows with the shop table, so it is not hinted for broadcast; Spark
@@ -139,32 +138,25 @@ def start_counters(
     cities = shop_cities(snapshot_shops(spark, shops, f"{root}/shop_snapshots"))
     shop_sink = shop_sink or KeyedSink(spark, f"{root}/merchant_trade", ["shop_id"], total="trade_count")
     city_sink = city_sink or KeyedSink(spark, f"{root}/city_trade", ["city_name"], total="trade_count")
+
+    def store(totals: DataFrame, batch_id: int) -> None:
+        shop_sink(totals, batch_id)
+        city_sink(city_counts(shop_sink.read(), cities), batch_id)
+
     qs = [
-        decoded.where(F.col("shop_id").isNull())
-        .select("partition_id", "msg_offset", "msg_key", "msg_value")
+        without_city(decoded, cities)
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{root}/_checkpoints/rejects")
         .trigger(**trigger)
         .start(f"{root}/rejects"),
-        city_rejects(decoded, cities)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{root}/_checkpoints/city_rejects")
-        .trigger(**trigger)
-        .start(f"{root}/city_rejects"),
         shop_counts(decoded)
         .writeStream.outputMode("update")
-        .foreachBatch(shop_sink)
+        .foreachBatch(store)
         .option("checkpointLocation", f"{root}/_checkpoints/merchant_trade")
         .trigger(**trigger)
         .start(),
-        city_counts(decoded, cities)
-        .writeStream.outputMode("update")
-        .foreachBatch(city_sink)
-        .option("checkpointLocation", f"{root}/_checkpoints/city_trade")
-        .trigger(**trigger)
-        .start(),
     ]
-    return CounterJob(qs, shop_sink, city_sink, f"{root}/rejects", f"{root}/city_rejects")
+    return CounterJob(qs, shop_sink, city_sink, f"{root}/rejects")
 
 
 def decode_to_table(messages: DataFrame, root: str, rejected: bool = False, trigger: dict | None = None) -> StreamingQuery:

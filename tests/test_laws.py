@@ -36,6 +36,6 @@ def test_stream_counts_do_not_depend_on_batching(spark, folder):
         )
         job.await_all()
         assert {r.shop_id: r.trade_count for r in job.shop_sink.read().collect()} == batch
-        rejects = spark.read.parquet(job.rejects_path).count()
+        rejects = spark.read.parquet(job.rejects_path).where("shop_id is null").count()
         decoded = ps.payments(msgs).count()
         assert rejects + decoded == msgs.count()

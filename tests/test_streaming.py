@@ -55,9 +55,8 @@ def test_counters_survive_restart_and_replay(spark):
     replay = spark.createDataFrame([(7, 3)], "shop_id bigint, trade_count bigint")
     job.shop_sink(replay, 0)
     assert job.shop_sink.table.manifest()["version"] == version
-    rejects = spark.read.parquet(job.rejects_path).count()
-    assert rejects == 3
-    assert spark.read.parquet(job.city_rejects_path).where("shop_id = 9").count() == 1
+    rejects = [r.shop_id for r in spark.read.parquet(job.rejects_path).collect()]
+    assert len(rejects) == 4 and rejects.count(None) == 3 and rejects.count(9) == 1
 
 
 def test_visit_counts_drop_only_late_visits(spark):
