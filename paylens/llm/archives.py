@@ -32,29 +32,36 @@ from paylens.sources.tables import read_table
 FRAME_BYTES = 1 << 20
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1  # magic numbers of the seek table and its end
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+NO_ID = "none"  # stands for a null page_id in record names
 INDEX = "page_id long, file string, frame int, start int, length int"
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """One WARC record; a revisit keeps the HTTP header, and with it the payload's length,
-    but not the payload."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+def _record(name: str, url: str | None, digest: str, size: int, payload: bytes | None, refers_to: str | None, date: str) -> bytes:
+    """One WARC record; without a payload it is a revisit, which keeps the HTTP header, and
+    with it the payload's length.  ``digest`` is hexadecimal."""
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     fields = {
-        "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Type": "revisit" if payload is None else "response",
+        "WARC-Record-ID": f"<urn:page:{name}>",
         "WARC-Date": date,
-        "WARC-Target-URI": quote(url, safe=":/?#[]@!$&'()*+,;=%-._~") if url else f"urn:page:{page_id}",
-        "WARC-Payload-Digest": "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+        "WARC-Target-URI": quote(url, safe=":/?#[]@!$&'()*+,;=%-._~") if url else f"urn:page:{name}",
+        "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
         "Content-Type": "application/http; msgtype=response",
     }
-    if refers_to is not None:
+    if payload is None:
         fields |= {"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile": PROFILE}
-    block = http + payload if refers_to is None else http
+    block = http + (payload or b"")
     fields["Content-Length"] = str(len(block))
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()) + "\r\n"
     return head.encode() + block + b"\r\n\r\n"
 
 
+def _page_id(urn: str) -> int | None:
+    """Page of a record: the first part of its name."""
+    page = urn.removeprefix("<urn:page:").removesuffix(">").partition(":")[0]
+    return None if page == NO_ID else int(page)
+
+
 def _fields(head: bytes) -> dict[str, str]:
     return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
 
@@ -129,17 +136,41 @@ def read_record(file: str, frame: int, start: int, length: int) -> tuple[dict[st
     return fields, payload
 
 
+def _named(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """``(name, page_id, url, digest, size)`` of every row of ``pages``.  A record is named by
+    its page_id; where several rows share one, or have none, a number of its own follows.
+    The numbers are written before they are used, so that no later pass deals them anew."""
+    path = fresh_path(spark, "archive-rows")
+    size = F.octet_length("html").alias("size")
+    pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", F.sha1("html").alias("digest"), size).write.parquet(path)
+    rows = spark.read.parquet(path)
+    shared = rows.where("page_id is not null").groupBy("page_id").agg(F.count("*").alias("n")).where("n > 1")
+    alone = F.col("page_id").isNotNull() & F.col("n").isNull()
+    page = F.coalesce(F.col("page_id").cast("string"), F.lit(NO_ID))
+    name = F.when(alone, page).otherwise(F.concat_ws(":", page, "row"))
+    return rows.join(shared, "page_id", "left").select(name.alias("name"), "page_id", "url", "digest", "size")
+
+
 def write_archives(spark: SparkSession, pages: DataFrame, min_revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Writes one record per row of ``pages (page_id, url, html)`` and returns the index.
 
     A null html is an empty payload and a null url a URN of the page; payloads shorter than
     ``min_revisit_bytes`` are always stored; an empty table gives an empty index; further
-    columns are ignored.  ``page_id`` must be unique."""
+    columns are ignored.  Rows may share a page_id or have none: each keeps a record of its
+    own, and a page without an id is stored only if no other has its payload."""
     folder, index = fresh_path(spark, "archives"), fresh_path(spark, "archive-index")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    digests = pages.where(F.octet_length("html") >= min_revisit_bytes).select("page_id", F.sha1("html").alias("digest"))
-    firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(firsts, "digest").where("page_id != first").select("page_id", "first")
+    rows = _named(spark, pages)
+    order = F.struct(F.col("page_id").isNull().alias("without_id"), "page_id", "name", "url", "size")
+    firsts = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("n"))
+    payloads = pages.groupBy(F.sha1("html").alias("digest")).agg(F.first("html").alias("html"))
+    stored = firsts.select("first.name", "first.page_id", "first.url", "digest", "first.size")
+    if min_revisit_bytes > 0:
+        stored = stored.unionByName(rows.where(F.col("size") < min_revisit_bytes))
+    stored = stored.join(payloads, "digest").withColumn("first", F.lit(None).cast("string"))
+    others = firsts.where("n > 1").select("digest", F.col("first.name").alias("first"))
+    revisits = rows.join(others, "digest").where("name != first").withColumn("html", F.lit(None).cast("string"))
+    records = stored.unionByName(revisits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, file = None, f"{folder}/{uuid.uuid4().hex}.warc.zst"
@@ -149,10 +180,11 @@ def write_archives(spark: SparkSession, pages: DataFrame, min_revisit_bytes: int
                 store.create_dir(path.rpartition("/")[0], recursive=True)
                 writer = ArchiveWriter(store, path)
             rows = []
-            columns = (b.column(c) for c in ("page_id", "url", "html", "first"))
-            for page_id, url, html, first in zip(*columns):
-                record = _record(page_id.as_py(), url.as_py(), html.as_py().encode(), first.as_py(), date)
-                rows.append((page_id.as_py(), file, *writer.add(record), len(record)))
+            columns = (b.column(c) for c in ("page_id", "name", "url", "digest", "size", "html", "first"))
+            for values in zip(*columns):
+                page_id, name, url, digest, size, html, first = (v.as_py() for v in values)
+                record = _record(name, url, digest, size, None if html is None else html.encode(), first, date)
+                rows.append((page_id, file, *writer.add(record), len(record)))
             names = ["page_id", "file", "frame", "start", "length"]
             types = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int32()]
             values = zip(*rows) if rows else [()] * 5
@@ -160,7 +192,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, min_revisit_bytes: int
         if writer is not None:
             writer.close()
 
-    pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "first").mapInArrow(run, INDEX).write.parquet(index)
+    records.mapInArrow(run, INDEX).write.parquet(index)
     return spark.read.parquet(index)
 
 
@@ -170,7 +202,6 @@ def read_archives(index: DataFrame) -> DataFrame:
     payload, which a revisit record leaves to the page it refers to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = lambda urn: int(urn.removeprefix("<urn:page:").removesuffix(">"))
         for b in batches:
             for file, frame in zip(b.column("file").to_pylist(), b.column("frame").to_pylist()):
                 rows = []
@@ -179,9 +210,9 @@ def read_archives(index: DataFrame) -> DataFrame:
                     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode() if stored else warc["WARC-Payload-Digest"].removeprefix("sha1:")
                     rows.append(
                         {
-                            "page_id": number(warc["WARC-Record-ID"]),
+                            "page_id": _page_id(warc["WARC-Record-ID"]),
                             "record_type": warc["WARC-Type"],
-                            "refers_to": None if stored else number(warc["WARC-Refers-To"]),
+                            "refers_to": None if stored else _page_id(warc["WARC-Refers-To"]),
                             "payload_bytes": len(payload) if stored else int(http["Content-Length"]),
                             "payload_digest": digest,
                             "payload": payload if stored else None,

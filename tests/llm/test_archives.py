@@ -43,3 +43,18 @@ def test_small_payloads_are_stored_again(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "page_id long, url string, html string")
     assert archives.read_archives(archives.write_archives(spark, df)).count() == 0
+
+
+def test_shared_and_missing_page_ids_keep_every_payload(spark):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (3, "c"), (3, "c"), (3, "c"), (None, "a"), (None, "d"), (None, "d")]
+    df = spark.createDataFrame([(i, None, h) for i, h in rows], "page_id long, url string, html string").repartition(3)
+    index = archives.write_archives(spark, df)
+    got = archives.read_archives(index).collect()
+    digest = {base64.b32encode(hashlib.sha1(h.encode()).digest()).decode(): h for _, h in rows}
+    assert sorted((str(r.page_id), digest[r.payload_digest]) for r in got) == sorted((str(i), h) for i, h in rows)
+    assert sorted((r.payload, r.page_id) for r in got if r.record_type == "response") == [(b"a", 1), (b"b", 2), (b"c", 3), (b"d", None)]
+    assert all(r.refers_to == {"a": 1, "c": 3, "d": None}[digest[r.payload_digest]] for r in got if r.record_type == "revisit")
+    records = [archives.read_record(r.file, r.frame, r.start, r.length)[0] for r in index.collect()]
+    names = {f["WARC-Record-ID"]: f["WARC-Payload-Digest"] for f in records}
+    assert len(names) == len(rows)
+    assert all(names[f["WARC-Refers-To"]] == f["WARC-Payload-Digest"] for f in records if f["WARC-Type"] == "revisit")
