@@ -1,4 +1,8 @@
-"""Texts of common licences and the notices that stand for them."""
+"""Texts of common licences and the notices that stand for them.  Long licences lie, word for
+word, in the folder ``licence_files``."""
+
+import re
+from importlib.resources import files
 
 # The words of each licence, without title and copyright lines.
 FULL = {
@@ -23,6 +27,30 @@ ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUT
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE.""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE
+COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
+BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+(INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+POSSIBILITY OF SUCH DAMAGE.""",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
 required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
@@ -30,6 +58,18 @@ BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
 governing permissions and limitations under the License.""",
 }
 
+# Title lines of licences in FULL.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "Zero-Clause BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License"],
+}
+
+# Where the terms of long licences end and advice on using them starts.
+ENDS = ["END OF TERMS AND CONDITIONS", "Exhibit A - Source Code Form License Notice"]
+
 # Names by which one-line notices call each licence.
 NAMES = {
     "MIT": ["MIT License"],
@@ -52,7 +92,35 @@ NAMES = {
 OPENINGS = ["Licensed under", "Released under", "Distributed under", "This work is licensed under", "This software is licensed under"]
 
 
+def _short_editions(licence: str, text: str) -> list[str]:
+    """``text`` with and without title, reservation of rights and numbers of its clauses."""
+    bodies = {text, re.sub(r"\b[1-3]\. (?=Redistributions|Neither)", "", text)}
+    return [f"{t}\n{r}\n{b}" for t in ["", *TITLES.get(licence, [])] for r in ("", "All rights reserved.") for b in sorted(bodies)]
+
+
+def _long_editions(text: str) -> list[str]:
+    """``text`` as a whole, without what follows its terms and without what surrounds them,
+    each with and without the one or two paragraphs of its title."""
+    found = [text]
+    for end in ENDS:
+        if end in text:
+            terms = text[: text.rindex(end)]
+            found += [terms, terms + end]
+    parts = re.split(r"\n={60,}\n", text)
+    if len(parts) > 2:  # title, advice, terms and perhaps a closing remark
+        found += [parts[2], "\n".join(parts[:3])]
+    untitled = [re.split(r"\n\s*\n", t.strip(), maxsplit=n)[-1] for t in found for n in (1, 2)]
+    return found + untitled
+
+
+def long_texts() -> dict[str, str]:
+    """Text of every licence in ``licence_files``."""
+    folder = files("paylens.llm") / "licence_files"
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in folder.iterdir() if f.name.endswith(".txt")}
+
+
 def known_texts() -> list[tuple[str, str]]:
-    """``(licence, text)`` of every full text and of every opening with every name."""
+    """``(licence, text)`` of every edition of the full texts and of every opening with every name."""
     notices = [(k, f"{o} {the}{n}") for k, names in NAMES.items() for n in names for o in OPENINGS for the in ("", "the ")]
-    return list(FULL.items()) + notices
+    short = [(k, t) for k, text in FULL.items() for t in _short_editions(k, text)]
+    return short + [(k, t) for k, text in long_texts().items() for t in _long_editions(text)] + notices

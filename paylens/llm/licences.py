@@ -17,6 +17,14 @@ from paylens.sources.tables import read_table
 
 BROADCAST_TEXTS = 50_000
 
+# A line that names who holds the copyright.  Sentences broken before the word "copyright" and
+# items numbered (c) are none: they belong to the text, however its lines are broken.
+COPYRIGHT_LINE = (
+    r"(?m)^[\s/*#-]*(?:(?i:copyright)\s*(?:(?i:\(c\)|by\b)|[©0-9:<\[{])"
+    r"|Copyright\s+(?!(?i:notice|holder|owner|licen|law|act\b|and\b|or\b|in\b|also\b|means\b))"
+    r"|(?i:\(c\))\s*(?:(?i:copyright)|[0-9]|\p{Lu}\S*\s+[\p{Lu}0-9])|©).*$"
+)
+
 # Spellings that licence comparison treats as the same, each with the one kept.
 SPELLINGS = {
     "licence": "license",
@@ -38,7 +46,7 @@ SPELLINGS = {
 def normalised(text: Column) -> Column:
     """``text`` in lower case without copyright lines, words joined by single spaces,
     spellings unified."""
-    text = F.regexp_replace(text, r"(?im)^[\s/*#-]*(?:copyright\b(?!\s+(?:notice|holder|owner))|\(c\)|©).*$", " ")
+    text = F.regexp_replace(text, COPYRIGHT_LINE, " ")
     text = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
     for other, kept in SPELLINGS.items():
         if " " in other or other.isalpha() and len(other) > 5:
