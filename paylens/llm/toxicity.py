@@ -9,7 +9,8 @@ landmarks folds into one weight per triple; scoring a word then costs the same h
 many landmarks there are.
 
 Labels mark whole texts, so training alternates: each toxic text names the word that
-scores highest as its witness, and clean words that score high join the negatives.  A
+scores highest as its witness, and clean words that score high join the negatives.  Words
+far more frequent in toxic than in clean texts count as toxic, also where a clean text has one.  A
 text's score is its highest word score, calibrated on texts kept out of the training.
 """
 
@@ -35,6 +36,7 @@ START, END = "\x02", "\x03"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 SPELLED_OUT = re.compile(r"(?<!\S)\w(?:\s\w){2,}(?!\S)")
 CACHED_WORDS = 300_000
+CLEARLY = 20  # times as frequent in toxic as in clean texts: a word that tells them apart
 
 
 def _code_table() -> np.ndarray:
@@ -204,10 +206,12 @@ def train(texts: Iterable[str], labels: Iterable[int], landmarks: int = 256, rou
     in_toxic, in_clean = (np.bincount(np.concatenate(bags), minlength=len(names)) for bags in (toxic, clean))
     score = np.log((in_toxic + 0.5) / (len(toxic) + 1)) - np.log((in_clean + 0.5) / (len(clean) + 1))
     often = max(3, 40 * len(toxic) / len(clean))  # then the clean texts would show a harmless word too
-    typical = _typical(toxic, (in_toxic >= often) & (in_clean == 0))
+    # Wrong labels and quotations put insults into a few clean texts; what counts is the share.
+    telling = (in_clean == 0) | (in_toxic >= often + CLEARLY * in_clean * len(toxic) / len(clean))
+    typical = _typical(toxic, (in_toxic >= often) & telling)
     least = 100.0 if len(typical) else -np.inf
     score[typical] = 100.0 + in_toxic[typical]
-    harmless = np.flatnonzero(in_clean)
+    harmless = np.flatnonzero(~telling)
     common = harmless[np.argsort(-in_clean[harmless], kind="stable")[:2000]]
     hard = set(common.tolist()) | set(rng.sample(harmless.tolist(), min(len(harmless), 8000)))
     for _ in range(rounds):
@@ -219,8 +223,8 @@ def train(texts: Iterable[str], labels: Iterable[int], landmarks: int = 256, rou
         if not witness.any():
             witness[np.argmax(np.where(in_toxic > 0, score, -np.inf))] = 1
         ranked = np.flatnonzero(witness)
-        ranked = ranked[np.lexsort((ranked, -witness[ranked], in_clean[ranked] > 0))]
-        positive = [w for w in ranked.tolist() if not in_clean[w]][:4000] or ranked[:1].tolist()
+        ranked = ranked[np.lexsort((ranked, -witness[ranked], ~telling[ranked]))]
+        positive = [w for w in ranked.tolist() if telling[w]][:4000] or ranked[:1].tolist()
         negative = sorted(hard - set(positive))
         chosen = positive[: landmarks * 2 // 3]
         chosen += rng.sample(negative, min(len(negative), landmarks - len(chosen)))

@@ -52,3 +52,12 @@ def test_kernel_favours_shared_letters_in_order():
     mark = toxicity.Words(["snorfle"])
     same, gapped, other = toxicity.Words(["snorfle", "snoxrfle", "elfrons"]).against(mark)[:, 0].tolist()
     assert same > gapped > 0.3 > other
+
+
+def test_wrong_labels_do_not_make_insults_harmless(spark, make_docs, labelled):
+    """One label in a hundred is wrong: toxic texts labelled clean."""
+    labels = spark.createDataFrame([(i, 1 - y if i % 100 == 0 else y) for i, _, y in labelled], "doc_id long, toxic int")
+    docs = make_docs([(i, t) for i, t, _ in labelled])
+    score = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
+    right = [(score[i] >= 0.5) == bool(y) for i, _, y in labelled]
+    assert sum(right) > 0.98 * len(right)
