@@ -30,7 +30,8 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){15,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LOOSE_NUMBER = r"(?:\G|(?<![0-9]))[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+"
-LOOSE_EMAIL = r"(?:\G|(?<![^\s]))[^\s@]++(?:@|\x20?[\[(]at[\])]\x20?)[^\s@]++"
+LOOSE_EMAIL = r"(?:\G|(?<![^\s]))(?:(?![\[(]at[\])])[^\s@])++(?:@|\x20?[\[(]at[\])]\x20?)[^\s@]++"
+LOOSER_FORM = r"[\[(]at[\])]|^\([0-9]+\)"  # at sign written out, area code without a country's
 
 SPAN = "struct<kind:int,start:int,end:int,value:string,before:string>"
 
@@ -105,6 +106,21 @@ def proposed_spans(text: Column) -> Column:
     )
 
 
+def _loosened(base: Column) -> Column:
+    """The emails and phone numbers among ``base`` as people also write them: the at sign
+    spelt out, no plus, no country code."""
+
+    def forms(s: Column) -> Column:
+        v = s["value"]
+        phones = F.array(F.regexp_replace(v, r"^\+", ""), F.regexp_replace(v, r"^\+[0-9]{1,3}(?:[\x20.-]+|(?=\())", ""))
+        phones = F.filter(phones, lambda p: ~p.startswith("+") & (F.length(_digits(p)) >= 7))
+        emails = F.array(F.replace(v, F.lit("@"), F.lit(" [at] ")), F.replace(v, F.lit("@"), F.lit("(at)")))
+        values = F.when(s["kind"] == 3, phones).when(s["kind"] == 0, emails).otherwise(F.array().cast("array<string>"))
+        return F.transform(values, lambda value: s.withField("value", value))
+
+    return F.flatten(F.transform(base, forms))
+
+
 def _count(value: Column, chars: str) -> Column:
     return F.length(value) - F.length(F.regexp_replace(value, f"[{chars}]", ""))
 
@@ -162,7 +178,8 @@ def _parse(lines: list[str]):
 def fit_judge(docs: DataFrame, sample_docs: int = 60_000, trees: int = 8, depth: int = 3, precision: float = 0.98) -> SpanJudge:
     """Trains on the candidates in about ``sample_docs`` documents, drawn by a hash of id and
     text wherever they lie, so that no task gathers them; copies count once.  A candidate counts as personal data if it covers a base
-    span; its features do not include the validity checks.  The threshold is the lowest
+    span.  Base spans in looser forms are added as further examples, and other candidates that
+    have such a form or follow a cue word are left out, as they may be either; the features do not include the validity checks.  The threshold is the lowest
     margin at which candidates kept out of the training reach ``precision``.  Without
     candidates of both classes none is ever taken."""
     text = F.coalesce("text", F.lit(""))
@@ -170,12 +187,17 @@ def fit_judge(docs: DataFrame, sample_docs: int = 60_000, trees: int = 8, depth:
     drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000_007)) < share * 1_000_000_007)
     drawn = drawn.select(text.alias("text")).where(F.col("text").rlike("[0-9]{3}|@") & (F.length("text") < 20_000))
     drawn = drawn.withColumn("at", F.xxhash64("text")).dropDuplicates(["at"])
-    each = drawn.select("at", base_spans(F.col("text")).alias("base"), F.explode(proposed_spans(F.col("text"))).alias("span"))
+    found = drawn.select("at", base_spans(F.col("text")).alias("base"), proposed_spans(F.col("text")).alias("proposed"))
+    marked = lambda spans, made: F.transform(spans, lambda s: F.struct(s.alias("span"), F.lit(made).alias("made")))
+    each = found.select("at", "base", F.explode(F.concat(marked("proposed", False), marked(_loosened(F.col("base")), True))).alias("one"))
+    each = each.select("at", "base", "one.span", "one.made")
     covers = F.exists("base", lambda b: (b["start"] >= F.col("span.start")) & (b["end"] <= F.col("span.end")))
+    unclear = F.col("span.value").rlike(LOOSER_FORM) | (FEATURES["after_cue"](F.col("span")) == 1)
+    each = each.withColumn("label", F.col("made") | covers).where(F.col("label") | ~unclear)
     rows = each.select(
         (F.pmod("at", F.lit(4)) == 0).alias("test"),
         F.col("span"),
-        covers.cast("double").alias("label"),
+        F.col("label").cast("double").alias("label"),
         *[f(F.col("span")).cast("double").alias(name) for name, f in FEATURES.items()],
     )
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).cache()

@@ -64,15 +64,17 @@ def test_trees_add_look_alikes_and_keep_base(spark, make_docs):
         phone = f"+1 ({r.randrange(200, 999)}) 555-{r.randrange(1000, 9999)}"
         number = f"{r.randrange(10**8)} {r.randrange(100)}"
         rows.append((i, r.choice([f"call {phone} now", f"sum {number} paid", f"write n{i}@mail.org today"])))
-    rows.append((1000, "call (476) 555-5473 now"))
+    looser = {1000: ("call (476) 555-5473 now", "phone:5:19"), 1001: ("write n7 [at] mail.org today", "email:6:22"), 1002: ("write n7[at]mail.org today", "email:6:20")}
+    rows += [(i, t) for i, (t, _) in looser.items()]
     docs = make_docs(rows)
     judge = pii.fit_judge(docs)
     assert judge.trees and judge.threshold > 0
     got = {r.doc_id: r for r in pii.with_spans(docs, judge).select("doc_id", pii._listed("base").alias("b"), pii._listed("spans").alias("s")).collect()}
     for i, t in rows:
         assert got[i].b == ",".join(plain_spans(t))
-        assert set(got[i].b.split(",")) <= set(got[i].s.split(","))
+        assert set(filter(None, got[i].b.split(","))) <= set(got[i].s.split(","))
         assert not t.startswith("sum") or got[i].s == ""
+    assert {i: got[i].s for i in looser} == {i: s for i, (_, s) in looser.items()}
 
 
 def test_digest_query(spark, make_docs, tmp_path):
