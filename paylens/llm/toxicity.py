@@ -286,7 +286,8 @@ def held_out() -> F.Column:
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500, sample_chars: int = 10_000) -> ToxicityModel:
     """Trains on at most ``sample_rows`` toxic documents and four times as many clean ones, drawn
     by a hash of their id from those not held out; longer texts than ``sample_chars`` are left to
-    scoring.  Documents without a text or label are not drawn."""
+    scoring.  Documents without a text or label are not drawn; of
+    rows with the same id one is learned from."""
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     drawn = None
     for y in (0, 1):
@@ -296,7 +297,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500, sample_char
         docs.select("doc_id", "text")
         .where(F.length("text") <= sample_chars)
         .join(F.broadcast(drawn), "doc_id")  # at most five times sample_rows ids
-        .select("doc_id", "text", "toxic")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
         .toPandas()
         .sort_values(["doc_id", "toxic"])
     )

@@ -61,3 +61,11 @@ def test_wrong_labels_do_not_make_insults_harmless(spark, make_docs, labelled):
     score = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
     right = [(score[i] >= 0.5) == bool(y) for i, _, y in labelled]
     assert sum(right) > 0.98 * len(right)
+
+
+def test_repeated_ids_are_learned_from_once(spark, make_docs, monkeypatch):
+    seen: list[str] = []
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: seen.extend(texts))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, toxic int")
+    toxicity.fit(make_docs([(i % 10, f"text {i}") for i in range(200)]), labels)
+    assert 0 < len(seen) <= 10
