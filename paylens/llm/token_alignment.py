@@ -37,12 +37,12 @@ from paylens.sources.tables import read_table
 SPACE = "▁"  # stands for a space inside pieces
 # How the byte-level vocabulary splits texts before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PORTION_CHARS = 16_000_000
+PORTION_TOKENS = 4_000_000
 SLICE_CHARS = 500_000  # tokenized at a time
 KNOWN_WORDS, KNOWN_CHARS = 200_000, 64  # words remembered, and the longest of them
 WORD = re.compile(r" +\s*\S*(?:(?! +\S)\s+\S*)*")  # up to the next space between two words
 PAIR = 1 << 32  # a pair of ids (a, b) is one long, a * PAIR + b
-ALIGNED = "digest binary, copies long, portion long, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<int>"
+ALIGNED = "digest binary, copies long, place long, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<int>"
 
 
 @lru_cache(1)
@@ -181,10 +181,10 @@ def _lists(rows: list[np.ndarray], dtype: type) -> pa.ListArray:
 
 def aligned_texts(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """One row per distinct text that is neither null nor empty: its digest, number of
-    ``copies`` in ``docs``, portion, tokens, groups and distinct linked pairs."""
+    ``copies`` in ``docs``, place in the table, tokens, groups and distinct linked pairs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, chars, aligner = TaskContext.get().partitionId() << 32, 0, _aligner(tokenizers)
+        task, tokens, aligner = TaskContext.get().partitionId() << 32, 0, _aligner(tokenizers)
         for whole in batches:
             sizes = np.cumsum(pc.binary_length(whole.column("text")).to_numpy())
             cuts = [0, *(np.flatnonzero(np.diff(sizes // SLICE_CHARS)) + 1).tolist(), len(whole)]
@@ -192,15 +192,15 @@ def aligned_texts(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
                 b = whole.slice(at, end - at)
                 texts = b.column("text").to_pylist()
                 n_a, n_b, groups, links = zip(*aligner(texts))
-                chars += sum(map(len, texts))
-                portion = pa.array(np.full(len(b), task + chars // PORTION_CHARS))
+                tokens += sum(n_a)
+                place = pa.array(np.full(len(b), task + tokens // PORTION_TOKENS))
                 pairs, times = zip(*(np.unique(p, return_counts=True) for p in links))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *(b.column("digest"), b.column("copies"), portion, pa.array(n_a), pa.array(n_b)),
+                        *(b.column("digest"), b.column("copies"), place, pa.array(n_a), pa.array(n_b)),
                         *(pa.array(list(map(len, links))), pa.array(groups), _lists(pairs, np.int64), _lists(times, np.int32)),
                     ],
-                    ["digest", "copies", "portion", "n_a", "n_b", "n_groups", "groups", "pairs", "times"],
+                    ["digest", "copies", "place", "n_a", "n_b", "n_groups", "groups", "pairs", "times"],
                 )
 
     texts = docs.where(F.col("text") != "").groupBy("text").agg(F.count("*").alias("copies"))
@@ -211,6 +211,16 @@ def _digest() -> F.Column:
     return F.unhex(F.sha2("text", 256))
 
 
+def in_portions(found: DataFrame) -> DataFrame:
+    """``found`` with the portion of each text: about ``PORTION_TOKENS`` tokens that one task
+    aligned, or several tasks in a row where tasks were small."""
+    task = F.shiftright("place", 32)
+    size = found.agg(F.sum("n_a").alias("tokens"), F.max(task).alias("last")).first()
+    together = max(1, PORTION_TOKENS * ((size["last"] or 0) + 1) // max(1, size["tokens"] or 0))
+    first = F.floor(task / F.lit(together)) * F.lit(1 << 32)
+    return found.withColumn("portion", first + F.col("place").bitwiseAND(F.lit((1 << 32) - 1)))
+
+
 def pair_counts(found: DataFrame) -> DataFrame:
     """``(portion, pair, n, best)`` for every distinct pair of every portion: ``n`` links in
     the whole corpus, and whether no other token of the first tokenizer is linked more
@@ -252,7 +262,7 @@ def alignment(spark: SparkSession, docs: DataFrame, tokenizers: TokenizerPair) -
     path = fresh_path(spark, "aligned-texts")
     groups = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     aligned_texts(docs, tokenizers).withColumn("groups", groups).write.parquet(path)
-    found = spark.read.parquet(path)
+    found = in_portions(spark.read.parquet(path))
     own = found.select("digest", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), F.col("groups").alias("groups_sha256"))
     measures = own.join(corpus_measures(found), "digest")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.when(F.col("text") != "", _digest()).alias("digest"))
