@@ -30,6 +30,7 @@ from paylens.session import fresh_path
 from paylens.sources.tables import read_table
 
 FRAME_BYTES = 1 << 20
+TASK_FRAMES = 16  # frames read by one task
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1  # magic numbers of the seek table and its end
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_ID = "none"  # stands for a null page_id in record names
@@ -207,7 +208,9 @@ def read_archives(index: DataFrame) -> DataFrame:
                 rows = []
                 for _, warc, http, payload in parse(ArchiveReader(file).frame(frame)):
                     stored = warc["WARC-Type"] == "response"
-                    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode() if stored else warc["WARC-Payload-Digest"].removeprefix("sha1:")
+                    digest = warc["WARC-Payload-Digest"].removeprefix("sha1:")
+                    if stored:
+                        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
                     rows.append(
                         {
                             "page_id": _page_id(warc["WARC-Record-ID"]),
@@ -220,12 +223,13 @@ def read_archives(index: DataFrame) -> DataFrame:
                     )
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    schema = pa.schema(
-        {"page_id": pa.int64(), "record_type": pa.string(), "refers_to": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "payload": pa.binary()}
-    )
+    numbers, texts = ("page_id", "refers_to", "payload_bytes"), ("record_type", "payload_digest")
+    schema = pa.schema({c: pa.int64() for c in numbers} | {c: pa.string() for c in texts} | {"payload": pa.binary()})
     frames = index.select("file", "frame").distinct()
+    # Frame numbers are small, so without a stated number of partitions one task gets all.
+    frames = frames.repartition(-(-max(1, frames.count()) // TASK_FRAMES))
     return frames.mapInArrow(
-        run, "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+        run, "page_id long, refers_to long, payload_bytes long, record_type string, payload_digest string, payload binary"
     )
 
 

@@ -6,7 +6,8 @@ visits its own bucket and those next to it in the order in which they are likeli
 hold neighbours: by the squared distances from the query to the cell borders it crosses.
 Candidates of all tables are compared with the query exactly, inside the task that holds
 the bucket; only the best leave it.  Buckets above ``BUCKET`` vectors are split, and their
-queries go to every part.
+queries go to every part.  Queries that meet fewer vectors than wanted, as in small tables,
+are compared with all vectors of their length.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.llm.vectors import finite, matrix, merged
+from paylens.session import fresh_path
 from paylens.sources.tables import read_table
 
-BUCKET = 1024
+BUCKET, BLOCK = 1024, 16_384  # vectors that a query meets together
 
 
 @dataclass
@@ -53,7 +55,7 @@ class Hashing:
         return moves[np.argsort(cost, axis=1, kind="stable")[:, : self.probes]]
 
 
-def _filed(vectors: DataFrame, hashing: Hashing, probing: bool) -> DataFrame:
+def _filed(vectors: DataFrame, hashing: Hashing, probing: bool, component: str) -> DataFrame:
     """``(bucket, vec_id, vector)``: each vector in its bucket of every table, or in all
     buckets that it visits as a query."""
 
@@ -78,7 +80,7 @@ def _filed(vectors: DataFrame, hashing: Hashing, probing: bool) -> DataFrame:
                             ["bucket", "vec_id", "vector"],
                         )
 
-    return vectors.mapInArrow(run, "bucket long, vec_id long, vector array<double>")
+    return vectors.mapInArrow(run, f"bucket long, vec_id long, vector array<{component}>")
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, hashing: Hashing | None = None) -> DataFrame:
@@ -87,19 +89,40 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, hashing: Hashing
 
     Null and zero vectors and those with null or non-finite components take no part;
     vectors of different lengths are never compared; equal cosines go to the smaller id;
-    empty tables give no rows; further columns are ignored."""
+    empty tables give no rows; further columns are ignored.  Results are written to the
+    shared work folder and read from there."""
     hashing = hashing or Hashing()
 
     def valid(df: DataFrame) -> DataFrame:
         df = df.where(finite("embedding") & F.exists("embedding", lambda x: x != 0))
-        return df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-
-    filed = _filed(valid(vectors), hashing, False)
-    sizes = filed.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET).cast("int").alias("parts"))
+        return df.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{component}>").alias("vector"))
+
+    stored = {df.schema["embedding"].dataType.elementType.simpleString() for df in (vectors, queries)}
+    component = "float" if stored == {"float"} else "double"  # sent as stored, compared as double
+    vectors, queries = valid(vectors), valid(queries)
+    path = fresh_path(vectors.sparkSession, "neighbours")
+    close = _compared(_filed(vectors, hashing, False, component), _filed(queries, hashing, True, component), BUCKET, k)
+    close.write.parquet(path)
+    close = vectors.sparkSession.read.parquet(path)
+    full = close.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = queries.join(full, "vec_id", "left_anti")
+    if short.isEmpty():
+        return close
+    by_length = lambda df: df.select(F.size("vector").cast("long").alias("bucket"), "vec_id", "vector")
+    short = by_length(short)
+    alike = by_length(vectors).join(short.select("bucket").distinct(), "bucket", "left_semi")
+    rest = _compared(alike, short, BLOCK, k)
+    return close.join(full.select(F.col("vec_id").alias("query_id")), "query_id", "left_semi").unionByName(rest)
+
+
+def _compared(filed: DataFrame, queries: DataFrame, rows: int, k: int) -> DataFrame:
+    """The ``k`` vectors of largest cosine among those of ``filed`` in the buckets of each
+    row of ``queries``; buckets are split into parts of about ``rows`` vectors."""
+    sizes = filed.groupBy("bucket").agg(F.ceil(F.count("*") / rows).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
     held = filed.join(sizes, "bucket").select("bucket", part.alias("part"), "vec_id", "vector")
-    asked = _filed(valid(queries), hashing, True).join(sizes, "bucket")
-    asked = asked.select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "vec_id", "vector")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    asked = queries.join(sizes, "bucket").select("bucket", every.alias("part"), "vec_id", "vector")
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []

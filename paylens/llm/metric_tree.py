@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from paylens.llm.vectors import finite, matrix, merged
 from paylens.sources.tables import read_table
 
-TREE_ROWS = 1024
-QUERY_ROWS = 2048
+TREE_ROWS, LEAST_ROWS = 65_536, 1024  # small trees only keep all tasks busy
+QUERY_ROWS = 131_072
 PAGE = 48
 
 
@@ -104,7 +104,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Dat
         return df.where(good).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>").alias("vector"))
 
     vectors, queries = valid(vectors), valid(queries)
-    trees, blocks = -(-vectors.count() // TREE_ROWS), -(-queries.count() // QUERY_ROWS)
+    rows, tasks = vectors.count(), int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    trees, blocks = max(-(-rows // TREE_ROWS), min(tasks, -(-rows // LEAST_ROWS))), -(-queries.count() // QUERY_ROWS)
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(1, n) - 1).cast("long")))
     one_of = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(max(1, n)))
     size = F.size("vector").alias("size")

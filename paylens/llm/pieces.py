@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from paylens.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space inside pieces
-CACHED_WORDS = 400_000
+CACHED_WORDS, CACHED_CHARS = 400_000, 64  # words remembered, and the longest of them
 BYTE_SCORE = -40.0  # below any mix of pieces, so bytes are the last resort
 
 
@@ -94,13 +94,19 @@ class Vocabulary:
         return out[::-1]
 
     def encode(self, text: str, known: dict[str, bytes]) -> bytes:
-        """Ids of ``text`` as 32-bit integers; ``known`` keeps words already encoded."""
+        """Ids of ``text`` as 32-bit integers; ``known`` keeps words already
+        encoded, but long ones only for this text."""
         if not text:
             return b""
         words = self.apart.findall(" " + text)
-        for w in set(words).difference(known):
+        new = set(words).difference(known)
+        for w in new:
             known[w] = np.array(self.encode_word(w), np.int32).tobytes()
-        return b"".join(map(known.__getitem__, words))
+        ids = b"".join(map(known.__getitem__, words))
+        for w in new:
+            if len(w) > CACHED_CHARS:
+                del known[w]
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.as_bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]

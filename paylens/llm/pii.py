@@ -177,11 +177,12 @@ def _parse(lines: list[str]):
 
 def fit_judge(docs: DataFrame, sample_docs: int = 60_000, trees: int = 8, depth: int = 3, precision: float = 0.98) -> SpanJudge:
     """Trains on the candidates in about ``sample_docs`` documents, drawn by a hash of id and
-    text wherever they lie, so that no task gathers them; copies count once.  A candidate counts as personal data if it covers a base
-    span.  Base spans in looser forms are added as further examples, and other candidates that
-    have such a form or follow a cue word are left out, as they may be either; the features do not include the validity checks.  The threshold is the lowest
-    margin at which candidates kept out of the training reach ``precision``.  Without
-    candidates of both classes none is ever taken."""
+    text wherever they lie, so that no task gathers them; copies count once.  A candidate
+    counts as personal data if it covers a base span.  Base spans in looser forms are added
+    as further examples, and other candidates that have such a form or follow a cue word are
+    left out, as they may be either; the features do not include the validity checks.  The
+    threshold is the lowest margin at which candidates kept out of the training reach
+    ``precision``.  Without candidates of both classes none is ever taken."""
     text = F.coalesce("text", F.lit(""))
     share = min(1.0, sample_docs / max(1, docs.count()))
     drawn = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000_007)) < share * 1_000_000_007)
@@ -221,11 +222,16 @@ def fit_judge(docs: DataFrame, sample_docs: int = 60_000, trees: int = 8, depth:
 
 def with_spans(docs: DataFrame, judge: SpanJudge) -> DataFrame:
     """``docs`` with ``base`` and ``spans`` (base and added), each by kind, then start.  A
-    null text counts as empty and has none; further columns stay."""
+    null text counts as empty and has none.  Further columns stay, but ones named ``base``,
+    ``spans`` or ``proposed`` are replaced.  Addresses with parts above 255 and card numbers
+    that fail the check digit are never added."""
     text = F.coalesce("text", F.lit(""))
     found = docs.withColumns({"base": base_spans(text), "proposed": proposed_spans(text)})
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    added = F.filter("proposed", lambda s: apart(s) & (judge.margin(s) >= judge.threshold)) if judge.trees else F.filter("proposed", lambda s: F.lit(False))
+    valid = lambda s: F.when(s["kind"] == 1, _is_ip(s["value"])).when(s["kind"] == 2, _is_card(s["value"])).otherwise(True)
+    possible = lambda s: apart(s) & valid(s)
+    taken = (lambda s: possible(s) & (judge.margin(s) >= judge.threshold)) if judge.trees else lambda s: F.lit(False)
+    added = F.filter("proposed", taken)
     merged = F.when(F.size(added) > 0, F.array_sort(F.concat("base", added))).otherwise(F.col("base"))
     return found.withColumn("spans", merged).drop("proposed")
 

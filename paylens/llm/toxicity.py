@@ -35,7 +35,7 @@ CODES = 64
 START, END = "\x02", "\x03"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 SPELLED_OUT = re.compile(r"(?<!\S)\w(?:\s\w){2,}(?!\S)")
-CACHED_WORDS = 300_000
+CACHED_WORDS, CACHED_CHARS = 300_000, 64  # words remembered while scoring, and the longest of them
 CLEARLY = 20  # times as frequent in toxic as in clean texts: a word that tells them apart
 
 
@@ -323,6 +323,9 @@ class TextScorer:
                 known.update(zip(new, self.model.word_scores(new).tolist()))
             best = [max(map(known.__getitem__, bag), default=self.model.bias) for bag in bags]
             out[at : at + 256] = self.model.probability(np.array(best))
+            for w in new:
+                if len(w) > CACHED_CHARS:
+                    del known[w]
         return out
 
 

@@ -58,3 +58,11 @@ def test_shared_and_missing_page_ids_keep_every_payload(spark):
     names = {f["WARC-Record-ID"]: f["WARC-Payload-Digest"] for f in records}
     assert len(names) == len(rows)
     assert all(names[f["WARC-Refers-To"]] == f["WARC-Payload-Digest"] for f in records if f["WARC-Type"] == "revisit")
+
+
+def test_many_tasks_read_the_frames(spark):
+    rows = [(i, "u", f"{i} " + "x" * 600_000) for i in range(200)]
+    index = archives.write_archives(spark, spark.createDataFrame(rows, "page_id long, url string, html string"))
+    found = archives.read_archives(index)
+    assert found.where("payload is not null").count() == 200
+    assert found.rdd.getNumPartitions() > 5

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import textwrap
 
@@ -55,3 +56,18 @@ def test_whole_licence_files(spark, make_docs):
     got = {r.doc_id: r.licence for r in found.where("line = 0").collect()}
     assert [(i, k) for i, (k, _) in enumerate(files) if got.get(i) != k] == []
     assert {k for k, _ in files} >= {"GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "Apache-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0"}
+
+
+def test_lookup_matches_plain_python(spark, make_docs, prose):
+    """Texts without copyright lines, so that the plain form needs letters and digits only."""
+    names = {f"L{i}": prose(12, i) for i in range(30)}
+    docs = [(i, "\n".join([f"  * {prose(12, i % 40).upper()}!", "other words", prose(12, i % 7).replace(" ", ",  ")])) for i in range(90)]
+    form = lambda text: " ".join(re.findall(r"[^\W_]+", text.lower()))
+    digests = {hashlib.sha256(form(t).encode()).digest(): name for name, t in names.items()}
+    want = set()
+    for i, text in docs:
+        for line, one in enumerate([text, *text.split("\n")]):
+            name = digests.get(hashlib.sha256(form(one).encode()).digest())
+            want |= {(i, line, name)} if name else set()
+    known = spark.createDataFrame(list(names.items()), "licence string, text string")
+    assert {tuple(r) for r in licences.find_licences(make_docs(docs), known).collect()} == want

@@ -40,6 +40,23 @@ def test_poisson_steps(spark, rate):
     assert steps[3] - steps[2] == pytest.approx(p, abs=1e-12) and steps[-1] == pytest.approx(1, abs=1e-9)
 
 
+def test_copies_invert_the_distribution(docs):
+    rates = mixing.source_rates(docs, {"big": 1, "small": 1}).where("rate > 0")
+    drawn = docs.where("doc_id < 11000").select("doc_id", "source", mixing.uniform(11, mixing.F.col("doc_id").cast("string")).alias("u"))
+    copies: dict = {}
+    for r in mixing.mix(docs, rates).collect():
+        copies[r.doc_id] = copies.get(r.doc_id, 0) + 1
+    rate = {r.source: r.rate for r in rates.collect()}
+    for r in drawn.collect():
+        n, term = 0, math.exp(-rate[r.source])
+        total = term
+        while total <= r.u:
+            n += 1
+            term *= rate[r.source] / n
+            total += term
+        assert copies.get(r.doc_id, 0) == n
+
+
 def test_empty_table(docs):
     none = docs.where("false")
     assert mixing.mix(none, mixing.source_rates(none)).count() == 0

@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
+
 from paylens.llm import pieces
 
 TEXTS = [None, "", " ", "  a  b ", "hello world", "▁ literal ▁▁", "\0\n\t\r\n", "ß ñ 漢字 😀 ​", "a" * 5000, "  x", "x y " * 20_000]
@@ -37,3 +39,12 @@ def test_best_of_all_segmentations():
             ids = v.encode_word(word)
             assert "".join(names[i] for i in ids) == word.replace(" ", "▁")
             assert abs(sum(scores[names[i]] for i in ids) - best(word.replace(" ", "▁"))) < 1e-9
+
+
+def test_long_words_are_not_remembered():
+    """Text without spaces is one word."""
+    known: dict = {}
+    vocabulary = pieces.load_vocabulary()
+    text = "字" * 5000 + " short " + "a" * 70
+    assert vocabulary.decode(np.frombuffer(vocabulary.encode(text, known), np.int32).tolist()) == text
+    assert list(known) == [" short"]

@@ -77,6 +77,13 @@ def test_trees_add_look_alikes_and_keep_base(spark, make_docs):
     assert {i: got[i].s for i in looser} == {i: s for i, (_, s) in looser.items()}
 
 
+def test_numbers_that_fail_the_card_check_are_not_added(make_docs):
+    """Trees that take every candidate still leave them alone."""
+    docs = make_docs([(1, "no 4111 1111 1111 1112 here"), (2, "no 4111--1111--1111--1111 here"), (4, "no 4111.1111.1111.1112"), (3, "call (476) 555-5473")])
+    out = pii.with_spans(docs, pii.SpanJudge([1.0], [1.0], 0.0)).select("doc_id", pii._listed("spans").alias("s"))
+    assert {r.doc_id: r.s for r in out.collect()} == {1: "", 2: "card:3:25", 3: "phone:5:19", 4: ""}
+
+
 def test_digest_query(spark, make_docs, tmp_path):
     make_docs([(1, "me@host.org"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r for r in pii.run_personal_data(spark, str(tmp_path)).collect()}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from paylens.llm import toxicity
@@ -69,3 +71,30 @@ def test_repeated_ids_are_learned_from_once(spark, make_docs, monkeypatch):
     labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, toxic int")
     toxicity.fit(make_docs([(i % 10, f"text {i}") for i in range(200)]), labels)
     assert 0 < len(seen) <= 10
+
+
+def plain_triples(word):
+    """Weight of every letter triple of ``word``, in order, gaps discounted."""
+    codes = [int(toxicity.CODE[ord(c)]) for c in toxicity.START + word + toxicity.END]
+    out: dict = {}
+    for k in range(2, len(codes)):
+        for i in range(max(0, k - toxicity.REACH + 1), k - 1):
+            for j in range(i + 1, k):
+                triple = codes[i], codes[j], codes[k]
+                out[triple] = out.get(triple, 0.0) + toxicity.DECAY ** (k - i - 2) / float(toxicity.NORM[len(codes)])
+    return out
+
+
+def test_kernel_is_a_plain_sum_over_triples():
+    left, right = ["snorfle", "a", "banana", "blatherox", "snoorfle"], ["snorfle", "nana", "blather", "xy"]
+    got = toxicity.Words(left).against(toxicity.Words(right))
+    for i, a in enumerate(map(plain_triples, left)):
+        for j, b in enumerate(map(plain_triples, right)):
+            assert got[i, j] == pytest.approx(sum(w * b.get(t, 0.0) for t, w in a.items()), abs=1e-5)
+
+
+def test_long_words_are_not_remembered():
+    """Text without spaces is one word."""
+    scorer = toxicity.TextScorer(toxicity.ToxicityModel(np.zeros(toxicity.CODES**3, np.float32), -1.0, 1.0, 0.0))
+    scorer(pa.array(["short words", "字" * 5000, None, "é" * 65]))
+    assert set(scorer.known) == {"short", "words"}

@@ -57,3 +57,18 @@ def test_empty_tables(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>, vector array<long>")
     assert hashed_neighbours.nearest(df, df).count() == 0
     assert metric_tree.largest_products(df, df).count() == 0
+
+
+def test_few_vectors_are_all_found(spark):
+    """Opposite and unrelated directions too, though they share no bucket."""
+    rows = [(0, [1.0, 0.0, 0.0]), (50, [-1.0, 0.0, 0.0]), (100, [0.0, -1.0, 0.1]), (150, [0.0, 0.0, 1.0]), (200, [1.0, 2.0]), (250, [-1.0, -2.0])]
+    for component in ("float", "double"):
+        df = spark.createDataFrame(rows, f"vec_id long, embedding array<{component}>")
+        got = [(r.query_id, r.rank) for r in hashed_neighbours.nearest(df, df).collect()]
+        assert sorted(got) == [(i, n) for i in (0, 50, 100, 150) for n in (1, 2, 3)] + [(200, 1), (250, 1)]
+
+
+def test_large_tables_use_large_trees(spark):
+    """Copies per row at 100 million vectors and a million queries."""
+    assert -(-100_000_000 // metric_tree.TREE_ROWS) < 2000
+    assert -(-1_000_000 // metric_tree.QUERY_ROWS) < 10
