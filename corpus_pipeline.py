@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from paylens.llm import mixing, pieces, pii, simhash, toxicity
 from paylens.session import fresh_path
@@ -24,22 +23,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies.  Of rows with the
-    same id one stays; rows without an id belong to no group and all stay."""
-    groups = simhash.near_duplicates(spark, docs.where("doc_id is not null"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    same = Window.partitionBy("doc_id").orderBy("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").select("doc_id", F.struct("*").alias("doc"))
-    kept = kept.withColumn("row", F.row_number().over(same)).where("row = 1").select("doc.*")
-    return kept.unionByName(docs.where("doc_id is null"))
+    """One row of each group of near copies: the one with the smallest id; of several with
+    that id, or none, always the same one.  Rows are compared by numbers of their own, so
+    texts that share an id, or have none, stay unless they are near copies.  The numbers are
+    written before they are used, so that no later pass deals them anew."""
+    path = fresh_path(spark, "numbered-documents")
+    docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicates(spark, rows.select(F.col("number").alias("doc_id"), "doc.text"))
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", F.xxhash64("doc"), "number")
+    ranked = rows.select("number", order.alias("place")).join(groups.select(F.col("doc_id").alias("number"), "component_id"), "number")
+    first = ranked.groupBy("component_id").agg(F.min("place").alias("place")).select("place.number")
+    return rows.join(first, "number", "left_semi").select("doc.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, personal data replaced by its kind in brackets."""
     rows = docs.select(F.struct("*").alias("doc"), "text")
-    masked = pii.with_spans(rows, pii.fit_judge(docs)).select("doc", pii.redact(F.col("text"), F.col("spans")).alias("text"))
+    found = pii.with_spans(rows, pii.fit_judge(docs))
+    masked = found.select("doc", pii.redact(F.col("text"), F.col("spans")).alias("text"))
     new = {"text": F.col("text"), "n_chars": F.length("text")}
-    return masked.select(*[new[f.name].cast(f.dataType).alias(f.name) if f.name in new else F.col("doc")[f.name].alias(f.name) for f in docs.schema])
+    return masked.select(*[new.get(f.name, F.col("doc")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
