@@ -7,8 +7,10 @@ written last in the log wins.  ``last_per_day`` expresses that as a ``max_by(seq
 aggregate, which Spark combines partially per task before the shuffle on
 (user, day), so a heavy user never needs to be sorted in one task.
 
-The table is stored as a ``KeyedTable`` partitioned by month and sorted by user, so a
-range read opens only the months in range and skips row groups of other users.
+The table grows by loads: each is written once, sorted by user and day and with Bloom
+filters on the user, and the last load of a user and day wins when the table is read.  A
+search for one user and a range of days reaches the scan of every load, where statistics
+and Bloom filters skip the row groups of other users.
 """
 
 from __future__ import annotations
@@ -17,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions import blank_to_null, date_prefix, parse_date_text, parse_ts19, row_key
-from paylens.sources import tables
-from paylens.sources.keyed_table import KeyedTable
+from paylens.sources import loads, tables
 
 HISTORY_COLUMNS = [
     "user_id",
@@ -32,6 +33,7 @@ HISTORY_COLUMNS = [
     "row_key",
 ]
 HISTORY_KEYS = ["user_id", "pay_date"]
+SEARCHABLE = {"parquet.bloom.filter.enabled#user_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
 def history_row_keys(pays: DataFrame) -> DataFrame:
@@ -111,52 +113,40 @@ def history_last_per_day(shops: DataFrame, pays: DataFrame) -> DataFrame:
     return last.join(_shop_columns(shops), "shop_id").withColumn("row_key", row_key("user_id", F.col("pay_date"))).select(*HISTORY_COLUMNS)
 
 
-def history_table(spark: SparkSession, root: str) -> KeyedTable:
-    """The history table at ``root``: keyed by user and day, one partition per month."""
-    return KeyedTable(spark, root, HISTORY_KEYS, partition_by="pay_month")
+def upsert_history(spark: SparkSession, root: str, records: DataFrame) -> None:
+    """Load enriched records into the history table at ``root``, creating it if absent.
+    Within the load the last record per user and day wins; it then replaces that of earlier
+    loads, and all other records are kept."""
+    add_history(root, last_per_day(records))
 
 
-def upsert_history(spark: SparkSession, root: str, records: DataFrame) -> KeyedTable:
-    """Merge enriched records into the history table at ``root``, creating it if absent.
-    Within the batch the last record per user and day wins; the batch's record then
-    replaces the stored one and other stored records are kept."""
-    return merge_history(spark, root, last_per_day(records))
+def _by_user(records: DataFrame) -> DataFrame:
+    return records.select(*HISTORY_COLUMNS).repartitionByRange(*HISTORY_KEYS).sortWithinPartitions(*HISTORY_KEYS)
 
 
-def merge_history(spark: SparkSession, root: str, records: DataFrame) -> KeyedTable:
+def add_history(root: str, records: DataFrame) -> None:
     """``upsert_history`` for records that hold each user and day once."""
-    table = history_table(spark, root)
-    batch = records.withColumn("pay_month", F.date_format("pay_date", "yyyy-MM"))
-    table.upsert(batch.select(*HISTORY_COLUMNS, "pay_month"))
-    return table
+    loads.add(_by_user(records), root, SEARCHABLE)
 
 
-def read_history(table: KeyedTable) -> DataFrame:
-    return table.read().select(*HISTORY_COLUMNS)
+def compact_history(spark: SparkSession, root: str) -> None:
+    """Merge all loads so far into one folder; run it after every few dozen loads."""
+    loads.compact(_by_user(read_history(spark, root)), root, SEARCHABLE)
+
+
+def read_history(spark: SparkSession, root: str) -> DataFrame:
+    return loads.latest(spark, root, HISTORY_KEYS).select(*HISTORY_COLUMNS)
 
 
 def history_range(
-    table: KeyedTable, user_id: int, start: str, end: str, inclusive_end: bool = False
+    spark: SparkSession, root: str, user_id: int, start: str, end: str, inclusive_end: bool = False
 ) -> DataFrame:
     """One user's records with ``start <= pay_date < end`` (``<= end`` when inclusive),
-    in date order.  Dates may be written yyyy-MM-dd, yyyy.MM.dd or yyyyMMdd.  Only the
-    month partitions of the range are opened; the user filter reaches the Parquet scan."""
-    lo = parse_date_text(start)
-    hi = parse_date_text(end)
-    if hi < lo or (hi == lo and not inclusive_end):
-        months: list[str] = []
-    else:
-        months, y, m = [], lo.year, lo.month
-        while (y, m) <= (hi.year, hi.month):
-            months.append(f"{y:04d}-{m:02d}")
-            y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    upper = F.col("pay_date") <= F.lit(hi) if inclusive_end else F.col("pay_date") < F.lit(hi)
-    return (
-        table.read(months)
-        .where((F.col("user_id") == F.lit(user_id)) & (F.col("pay_date") >= F.lit(lo)) & upper)
-        .select(*HISTORY_COLUMNS)
-        .orderBy("pay_date")
-    )
+    in date order.  Dates may be written yyyy-MM-dd, yyyy.MM.dd or yyyyMMdd."""
+    low, high = F.lit(parse_date_text(start)), F.lit(parse_date_text(end))
+    before_end = F.col("pay_date") <= high if inclusive_end else F.col("pay_date") < high
+    found = read_history(spark, root).where((F.col("user_id") == user_id) & (F.col("pay_date") >= low) & before_end)
+    return found.orderBy("pay_date")
 
 
 # ---------------------------------------------------------------- queries over a folder

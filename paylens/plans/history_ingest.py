@@ -2,7 +2,7 @@
 
 Reads the payment log and the shop table, writes the payments that cannot enter the
 history (unknown or null shop, no date) to a rejects folder, keeps the last payment
-per user and day and merges the result into the keyed history table.  Re-running the
+per user and day and adds the result to the history table as one load.  Re-running the
 job, or running it again after it stopped midway, gives the same table.
 """
 
@@ -21,8 +21,8 @@ def ingest(
 ) -> DataFrame:
     """Load ``pays`` into the history table at ``table_root``; return the table."""
     write_version(history.history_rejects(shops, pays), rejects_path)
-    table = history.merge_history(spark, table_root, history.history_last_per_day(shops, pays))
-    return history.read_history(table)
+    history.add_history(table_root, history.history_last_per_day(shops, pays))
+    return history.read_history(spark, table_root)
 
 
 def run_history_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +54,4 @@ def run_history_range(
         f"{root}/table",
         f"{root}/rejects",
     )
-    return history.history_range(
-        history.history_table(spark, f"{root}/table"), user_id, start, end, inclusive_end
-    )
+    return history.history_range(spark, f"{root}/table", user_id, start, end, inclusive_end)

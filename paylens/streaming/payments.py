@@ -3,16 +3,15 @@
 Messages are decoded with fixed rules: the shop is the text of the value before its
 first comma, trimmed, and must be a decimal integer; the key is the user id.  Messages
 whose shop does not decode go to a quarantine table.  Counters are update-mode
-aggregations whose state is kept in the checkpoint; every micro-batch merges the new
-absolute totals into keyed tables, so a restart resumes from the checkpoint and a
-replayed batch changes nothing.  Counter state is bounded by the number of shops and
-cities, so it needs no watermark; lateness is ignored on purpose, every message counts.
+aggregations per shop whose state is kept in the checkpoint; every micro-batch appends the
+new absolute totals, so a restart resumes from the checkpoint and a replayed batch changes
+nothing.  City totals are added up from shop totals when they are read.  Counter state is
+bounded by the number of shops, so it needs no watermark; lateness is ignored on purpose,
+every message counts.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,8 @@ from paylens.functions import blank_to_null, parse_ts19, trim_ctl
 from paylens.session import fresh_path
 from paylens.sources import tables
 from paylens.sources.topic import publish_files
-from paylens.streaming.sinks import JdbcCounterSink, KeyedSink
+from paylens.sources.versions import folders, is_complete, write_version
+from paylens.streaming.sinks import JdbcCounterSink, TotalsSink
 
 _INTEGER = r"^[+-]?[0-9]+$"
 
@@ -72,8 +72,12 @@ def shop_cities(shops: DataFrame) -> DataFrame:
 
 
 def city_counts(shop_totals: DataFrame, cities: DataFrame) -> DataFrame:
-    """Total per city of the totals per shop."""
-    return shop_totals.join(cities, "shop_id").groupBy("city_name").agg(F.sum("trade_count").alias("trade_count"))
+    """Total per city of the totals per shop, with the time of the latest change."""
+    return (
+        shop_totals.join(cities, "shop_id")
+        .groupBy("city_name")
+        .agg(F.sum("trade_count").alias("trade_count"), F.max("update_time").alias("update_time"))
+    )
 
 
 def without_city(decoded: DataFrame, cities: DataFrame) -> DataFrame:
@@ -87,10 +91,16 @@ def without_city(decoded: DataFrame, cities: DataFrame) -> DataFrame:
 @dataclass
 class CounterJob:
     queries: list[StreamingQuery]
-    shop_sink: KeyedSink | JdbcCounterSink
-    city_sink: KeyedSink | JdbcCounterSink
+    shop_sink: TotalsSink | JdbcCounterSink
+    cities: DataFrame
     rejects_path: str
 
+    def shop_totals(self) -> DataFrame:
+        return self.shop_sink.read()
+
+    def city_totals(self) -> DataFrame:
+        return city_counts(self.shop_totals(), self.cities)
+
     def await_all(self) -> None:
         for q in self.queries:
             q.awaitTermination()
@@ -103,16 +113,8 @@ class CounterJob:
 def snapshot_shops(spark: SparkSession, shops: DataFrame, root: str) -> DataFrame:
     """Materialise the shop table once at start under ``root``; a restart reuses the
     first complete snapshot, and an incomplete one is left alone for a new folder."""
-    jvm = spark._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
-    fs = Path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(Path(root)):
-        for st in sorted(fs.listStatus(Path(root)), key=lambda x: x.getPath().getName()):
-            if fs.exists(Path(st.getPath(), "_SUCCESS")):
-                return spark.read.parquet(st.getPath().toString())
-    path = f"{root}/snapshot-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:6]}"
-    shops.select("shop_id", "city_name").write.parquet(path)
-    return spark.read.parquet(path)
+    done = (path for name in folders(spark, root, "run-") if is_complete(spark, path := f"{root}/{name}"))
+    return spark.read.parquet(next(done, None) or write_version(shops.select("shop_id", "city_name"), root))
 
 
 def start_counters(
@@ -121,28 +123,18 @@ def start_counters(
     shops: DataFrame,
     root: str,
     trigger: dict | None = None,
-    shop_sink: KeyedSink | JdbcCounterSink | None = None,
-    city_sink: KeyedSink | JdbcCounterSink | None = None,
+    shop_sink: TotalsSink | JdbcCounterSink | None = None,
 ) -> CounterJob:
     """Start the counter job over a message stream.  ``root`` (shared storage) holds the
-    checkpoints, the shop snapshot and the quarantine table, and by default the two
-    counter tables (pass database sinks to keep them in a database instead).
-    ``trigger`` defaults to a micro-batch every five seconds.
-
-    Only shops are counted from the messages; city totals are sums of the stored shop
-    totals, so a batch that stops between the two tables is made good when it runs again."""
+    checkpoints, the shop snapshot and the quarantine table, and by default the counter
+    table (pass a database sink to keep it in a database instead).  ``trigger`` defaults to a
+    micro-batch every five seconds."""
     trigger = trigger or {"processingTime": "5 seconds"}
     decoded = decode(messages)
     # The snapshot grows with the shop table, so it is not hinted for broadcast; Spark
     # broadcasts it only when its measured size is under the broadcast threshold.
     cities = shop_cities(snapshot_shops(spark, shops, f"{root}/shop_snapshots"))
-    shop_sink = shop_sink or KeyedSink(spark, f"{root}/merchant_trade", ["shop_id"], total="trade_count")
-    city_sink = city_sink or KeyedSink(spark, f"{root}/city_trade", ["city_name"], total="trade_count")
-
-    def store(totals: DataFrame, batch_id: int) -> None:
-        shop_sink(totals, batch_id)
-        city_sink(city_counts(shop_sink.read(), cities), batch_id)
-
+    shop_sink = shop_sink or TotalsSink(spark, f"{root}/merchant_trade", "shop_id")
     qs = [
         without_city(decoded, cities)
         .writeStream.format("parquet")
@@ -151,12 +143,12 @@ def start_counters(
         .start(f"{root}/rejects"),
         shop_counts(decoded)
         .writeStream.outputMode("update")
-        .foreachBatch(store)
+        .foreachBatch(shop_sink)
         .option("checkpointLocation", f"{root}/_checkpoints/merchant_trade")
         .trigger(**trigger)
         .start(),
     ]
-    return CounterJob(qs, shop_sink, city_sink, f"{root}/rejects")
+    return CounterJob(qs, shop_sink, cities, f"{root}/rejects")
 
 
 def decode_to_table(messages: DataFrame, root: str, rejected: bool = False, trigger: dict | None = None) -> StreamingQuery:

@@ -1,44 +1,39 @@
-"""Keyed streaming sink: each micro-batch carries absolute values per key (running
-totals from update-mode state) and is merged into a ``KeyedTable`` with its time of
-update.  Totals only rise, so a stored total gives way to a greater one only: a replayed
+"""Sinks for running totals.  Each micro-batch carries absolute totals of the keys that it
+changed.  Totals only rise, so the greatest one of each key is the current one: a replayed
 or late batch changes nothing, and a stream that starts again from the beginning with a new
 checkpoint takes over as soon as it has caught up."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.sources import jdbc
-from paylens.sources.keyed_table import KeyedTable
-
-
-class KeyedSink:
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: Sequence[str],
-        partition_by: str | None = None,
-        stamp: str | None = "update_time",
-        total: str | None = None,
-    ):
-        """``total`` names the running total; without it every batch overwrites."""
-        self.table = KeyedTable(spark, root, keys, partition_by=partition_by)
-        self.stamp = stamp
-        self.total = total
+from paylens.sources import jdbc, loads
+
+TOTAL, STAMP = "trade_count", "update_time"
+
+
+class TotalsSink:
+    """Appends the totals of every batch to a table of loads; reading takes the greatest
+    total per key and the time when it was first stored.  After every ``merge_after``
+    batches the table is merged into one folder, which bounds what readers open."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str, merge_after: int = 100):
+        self.spark, self.root, self.key, self.merge_after = spark, root, key, merge_after
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.stamp:
-            batch = batch.withColumn(self.stamp, F.current_timestamp())
-        self.table.upsert(batch, rising=self.total, stage=False)
+        # At most one small row per key: a few files hold them.
+        rows = batch.select(self.key, TOTAL).repartition(4).withColumn(STAMP, F.current_timestamp())
+        loads.add(rows, self.root)
+        if loads.count(self.spark, self.root) > self.merge_after:
+            loads.compact(self.read().repartition(4), self.root)
 
     def read(self) -> DataFrame:
-        df = self.table.read()
-        return df.drop(self.table.partition_by) if self.table.partition_by else df
+        order = F.struct(F.col(TOTAL), -F.unix_micros(STAMP))
+        rows = loads.read(self.spark, self.root)
+        return rows.groupBy(self.key).agg(F.max(TOTAL).alias(TOTAL), F.max_by(STAMP, order).alias(STAMP))
 
 
 class JdbcCounterSink:
@@ -60,9 +55,9 @@ class JdbcCounterSink:
         return {"driver": self.driver} if self.driver else {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.select(self.key, "trade_count")
+        counts = batch.select(self.key, TOTAL)
         counts.write.jdbc(self.url, self.staging, mode="overwrite", properties=self._props())
-        merge = jdbc.raise_totals_sql(self.url, self.table, self.staging, self.key, "trade_count", "update_time")
+        merge = jdbc.raise_totals_sql(self.url, self.table, self.staging, self.key, TOTAL, STAMP)
         jdbc.execute(self.spark, self.url, [merge], self.driver)
 
     def read(self) -> DataFrame:

@@ -1,13 +1,12 @@
 """Live visitor counts per second from the visit stream.
 
-Distinct visitors per (second, member) are kept as sets of visitor ids in update-mode
-aggregation state, each set split by a hash of the visitor so that a busy second of the
-whole site is shared between tasks; the parts add up on reading. Repeated deliveries of a
-visit add nothing to a set, so no separate deduplication state is needed.  The watermark is set on the visit's
-second with an allowed lateness of ten minutes: keys older than that are evicted from
-state, which bounds it, and visits arriving later than that are dropped.  Each batch
-merges the current counts into a keyed table partitioned by hour; since updates reach
-back at most ten minutes, a batch rewrites at most the last two hours of the table.
+A visitor counts once per second and member (or content item), so the stream only has to
+drop what it has seen: each new (second, member, visitor) is appended to a Parquet table by
+Spark's own file sink, which commits every micro-batch exactly once, and visitors are
+counted when the table is read.  State holds one small row per combination and no sets, so a
+busy second of the whole site is shared between tasks.  The watermark is set on the visit's
+second with an allowed lateness of ten minutes: older rows leave the state, which bounds
+it, and visits arriving later than that are dropped.
 """
 
 from __future__ import annotations
@@ -17,75 +16,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paylens.operators.traffic import memberships
-from paylens.streaming.sinks import KeyedSink
 
 ALLOWED_LATENESS = "10 minutes"
-PARTS = 16  # of each set of visitors
 
 
 def _seconds(visits: DataFrame, lateness: str) -> DataFrame:
     # Seconds are cut down and the watermark itself counts as late, so it waits one more.
-    part = F.pmod(F.xxhash64("visitor_id"), F.lit(PARTS)).cast("int")
-    rows = visits.withColumns({"sec_ts": F.date_trunc("second", F.col("ts")), "part": part})
-    return rows.withWatermark("sec_ts", f"{lateness} 1 second")
+    return visits.withColumn("sec_ts", F.date_trunc("second", F.col("ts"))).withWatermark("sec_ts", f"{lateness} 1 second")
 
 
-def _finish(agg: DataFrame, key: str) -> DataFrame:
-    return agg.select(
-        F.unix_seconds(F.col("sec_ts")).alias("second"),
-        key,
-        "part",
-        F.size("visitors").cast("long").alias("uv"),
-    )
+def _seen_once(rows: DataFrame, key: str) -> DataFrame:
+    new = rows.select("sec_ts", key, "visitor_id").dropDuplicates(["sec_ts", key, "visitor_id"])
+    return new.select(F.unix_seconds("sec_ts").alias("second"), key, "visitor_id")
 
 
-def dimension_uv(visits: DataFrame, dims: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
+def dimension_visitors(visits: DataFrame, dims: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
+    """``(second, dime_id, visitor_id)``, each once, for the whole site (0) and all members."""
     v = _seconds(visits.select("ts", "visitor_id", "province", "country", "search_engine"), lateness)
-    agg = (
-        memberships(v, dims)
-        .groupBy("sec_ts", "dime_id", "part")
-        .agg(F.collect_set("visitor_id").alias("visitors"))
-    )
-    return _finish(agg.withColumn("dime_id", F.col("dime_id").cast("int")), "dime_id")
-
-
-def content_uv(visits: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    v = _seconds(visits.where(F.col("content_id").isNotNull()).select("ts", "visitor_id", "content_id"), lateness)
-    agg = v.groupBy("sec_ts", "content_id", "part").agg(F.collect_set("visitor_id").alias("visitors"))
-    return _finish(agg, "content_id")
-
-
-class PerSecondSink(KeyedSink):
-    """Keeps the parts of each count and adds them up on reading."""
-
-    def __init__(self, spark: SparkSession, root: str, key: str):
-        super().__init__(spark, root, ["second", key, "part"], partition_by="span", stamp=None, total="uv")
-        self.key = key
-
-    def read(self) -> DataFrame:
-        return super().read().groupBy("second", self.key).agg(F.sum("uv").alias("uv"))
-
-
-def start_per_second_table(
-    spark: SparkSession,
-    per_second: DataFrame,
-    key: str,
-    root: str,
-    trigger: dict | None = None,
-    partition_seconds: int = 3600,
-) -> tuple[StreamingQuery, PerSecondSink]:
-    """Run an update-mode per-second count into a keyed table at ``root``, partitioned
-    into spans of ``partition_seconds`` (an hour by default: a live batch then rewrites
-    one or two partitions; a replay of weeks in a few large batches is better served by
-    day-long partitions)."""
-    sink = PerSecondSink(spark, f"{root}/table", key)
-    span = F.floor(F.col("second") / F.lit(partition_seconds)).cast("long").alias("span")
-    q = (
-        per_second.select("*", span)
-        .writeStream.outputMode("update")
-        .foreachBatch(sink)
+    return _seen_once(memberships(v, dims).withColumn("dime_id", F.col("dime_id").cast("int")), "dime_id")
+
+
+def content_visitors(visits: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataFrame:
+    """``(second, content_id, visitor_id)``, each once."""
+    v = visits.where(F.col("content_id").isNotNull()).select("ts", "visitor_id", "content_id")
+    return _seen_once(_seconds(v, lateness), "content_id")
+
+
+def start_per_second_table(visitors: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream of visitors to the per-second table at ``root``."""
+    return (
+        visitors.writeStream.format("parquet")
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(**(trigger or {"processingTime": "1 second"}))
-        .start()
+        .start(f"{root}/visitors")
     )
-    return q, sink
+
+
+def per_second_uv(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """``(second, <key>, uv)`` of the per-second table at ``root``; a filter on seconds reaches
+    the scan."""
+    return spark.read.parquet(f"{root}/visitors").groupBy("second", key).agg(F.count("*").alias("uv"))

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from paylens.operators import history as h
 from paylens.plans import history_ingest as job
 from paylens.session import fresh_path
-from paylens.sources import tables
+from paylens.sources import loads, tables
 from paylens.sources.versions import read_latest
 from tests.conftest import assert_same_rows, rows_of_spark
 
@@ -42,37 +44,64 @@ def test_ingest_equals_last_per_day_and_reruns_are_idempotent(spark, odd_folder,
     assert rejects.count() + h.history_enrich(shops, pays).count() == pays.count()
 
 
-def test_two_loads_equal_one(spark, folder, duck):
+@pytest.fixture(scope="module")
+def loaded(spark, folder):
+    """A history table of three loads, the last one repeated."""
     shops, pays = tables.shops(spark, folder), tables.payments(spark, folder)
     records = h.history_enrich(shops, pays)
     root = fresh_path(spark, "history-loads")
     a = records.where(F.col("pay_date") < F.lit("2016-09-01"))
     b = records.where(F.col("pay_date") >= F.lit("2016-08-01"))
     for load in (a, b, b):
-        table = h.upsert_history(spark, root, load)
-    assert_same_rows(h.read_history(table), duck, h.HISTORY_LAST_PER_DAY_SQL)
+        h.upsert_history(spark, root, load)
+    return root
 
 
-def test_range_reads_only_months_in_range(spark, folder, duck):
-    shops, pays = tables.shops(spark, folder), tables.payments(spark, folder)
-    root = fresh_path(spark, "history-range")
-    table = h.upsert_history(spark, root, h.history_enrich(shops, pays))
-    user = duck.execute(
-        "select user_id from user_pay group by 1 order by count(*) desc limit 1"
-    ).fetchone()[0]
-    got = h.history_range(table, user, "2016.02.01", "20160430")
+def test_loads_equal_one_and_compaction_bounds_folders(spark, duck, loaded):
+    assert_same_rows(h.read_history(spark, loaded), duck, h.HISTORY_LAST_PER_DAY_SQL)
+    assert loads.count(spark, loaded) == 3
+    h.compact_history(spark, loaded)
+    assert loads.count(spark, loaded) == 1
+    assert_same_rows(h.read_history(spark, loaded), duck, h.HISTORY_LAST_PER_DAY_SQL)
+
+
+def test_a_later_load_replaces_compacted_records(spark):
+    root = fresh_path(spark, "history-later")
+    record = lambda seq, city: (1, dt.date(2016, 10, 1), seq, 7, None, city, None, 3, "k")
+    schema = "user_id long, pay_date date, seq long, shop_id long, pay_time timestamp_ntz, city_name string, cate_2_name string, per_pay int, row_key string"
+    for n, city in enumerate("abc"):  # the last load wins, even with a smaller seq
+        h.upsert_history(spark, root, spark.createDataFrame([record(10 - n, city), record(1, "old")], schema))
+        if n == 1:
+            h.compact_history(spark, root)
+    assert [r.city_name for r in h.read_history(spark, root).collect()] == ["c"]
+    assert loads.count(spark, root) == 2
+
+
+def test_a_load_that_stops_midway_changes_nothing(spark):
+    root = fresh_path(spark, "stopped")
+    loads.add(spark.createDataFrame([(1, 1)], "k int, v int"), root)
+    spark.createDataFrame([(1, 9), (2, 9)], "k int, v int").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/loads/load=2")
+    assert [tuple(r) for r in loads.latest(spark, root, ["k"]).collect()] == [(1, 1)]
+    loads.add(spark.createDataFrame([(2, 3)], "k int, v int"), root)  # run again
+    assert sorted(tuple(r) for r in loads.latest(spark, root, ["k"]).collect()) == [(1, 1), (2, 3)]
+    with pytest.raises(FileNotFoundError):
+        loads.read(spark, fresh_path(spark, "absent"))
+
+
+def test_range_reaches_the_scan_of_every_load(spark, duck, loaded):
+    h.upsert_history(spark, loaded, h.read_history(spark, loaded).where("false"))
+    user = duck.execute("select user_id from user_pay group by 1 order by count(*) desc limit 1").fetchone()[0]
+    got = h.history_range(spark, loaded, user, "2016.02.01", "20160430")
     days = [r.pay_date.isoformat() for r in got.collect()]
     assert days == sorted(days)
-    assert all("2016-02-01" <= d < "2016-04-30" for d in days)
     want = duck.execute(
         f"select count(*) from ({h.HISTORY_LAST_PER_DAY_SQL}) where user_id = {user} "
         "and pay_date >= date '2016-02-01' and pay_date < date '2016-04-30'"
     ).fetchone()[0]
-    assert len(days) == want
-    inclusive = h.history_range(table, user, "2016-02-01", "2016-04-30", inclusive_end=True)
+    assert len(days) == want > 0
+    inclusive = h.history_range(spark, loaded, user, "2016-02-01", "2016-04-30", inclusive_end=True)
     assert inclusive.count() >= len(days)
-    months = {f.split("partition_key=")[1][:7] for f in got.inputFiles()}
-    assert months == {"2016-02", "2016-03", "2016-04"}
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "EqualTo(user_id," in plan, plan
-    assert rows_of_spark(h.history_range(table, user, "2016-04-30", "2016-04-30")) == []
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans and all(f"EqualTo(user_id,{user})" in s and "LessThan(pay_date,2016-04-30)" in s for s in scans)
+    assert rows_of_spark(h.history_range(spark, loaded, user, "2016-04-30", "2016-04-30")) == []

@@ -1,4 +1,4 @@
-"""Rows that must not get lost: odd partition values, restarted streams, visits just in
+"""Rows that must not get lost: restarted streams, visits just in
 time; and exact rounding and trimming."""
 
 from __future__ import annotations
@@ -13,36 +13,18 @@ from paylens.operators import history, labels, traffic
 from paylens.plans import traffic_rollup
 from paylens.session import fresh_path
 from paylens.sources import tables, topic
-from paylens.sources.keyed_table import KeyedTable
 from paylens.sources.versions import read_latest, write_version
 from paylens.streaming import payments
 from paylens.streaming import visits as vs
-from paylens.streaming.sinks import KeyedSink
-
-
-def test_partitions_with_null_and_special_values(spark):
-    table = KeyedTable(spark, fresh_path(spark, "odd-parts"), ["k"], partition_by="p")
-    rows = [(1, "a", 1), (2, None, 1), (3, "x:y", 1), (4, "50% /é", 1), (5, "", 1)]
-    table.upsert(spark.createDataFrame(rows, "k int, p string, v int"))
-    assert sorted(tuple(r) for r in table.read().collect()) == sorted(rows)
-    table.upsert(spark.createDataFrame([(2, None, 2), (3, "x:y", 2)], "k int, p string, v int"))
-    assert {r.k: r.v for r in table.read().collect()} == {1: 1, 2: 2, 3: 2, 4: 1, 5: 1}
+from paylens.streaming.sinks import TotalsSink
 
 
 def test_a_new_checkpoint_takes_over_and_old_batches_change_nothing(spark):
-    sink = KeyedSink(spark, fresh_path(spark, "restart"), ["k"], total="n")
+    sink = TotalsSink(spark, fresh_path(spark, "restart"), "k")
     for batch, rows in enumerate([[(1, 10)], [(1, 20), (2, 5)]]):
-        sink(spark.createDataFrame(rows, "k int, n bigint"), batch)
-    sink(spark.createDataFrame([(1, 12), (3, 50)], "k int, n bigint"), 0)
-    assert {r.k: r.n for r in sink.read().collect()} == {1: 20, 2: 5, 3: 50}
-
-
-def test_storage_stays_bounded(spark):
-    table = KeyedTable(spark, fresh_path(spark, "bounded"), ["k"], keep_seconds=0)
-    for i in range(4):
-        table.upsert(spark.createDataFrame([(1, i)], "k int, v int"))
-    assert [tuple(r) for r in table.read().collect()] == [(1, 3)]
-    assert len(table._versions()) == 1
+        sink(spark.createDataFrame(rows, "k int, trade_count bigint"), batch)
+    sink(spark.createDataFrame([(1, 12), (3, 50)], "k int, trade_count bigint"), 0)
+    assert {r.k: r.trade_count for r in sink.read().collect()} == {1: 20, 2: 5, 3: 50}
 
 
 def test_a_visit_just_in_time_counts(spark):
@@ -54,9 +36,8 @@ def test_a_visit_just_in_time_counts(spark):
     for i, rows in enumerate(files):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/{i}")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/*")
-    q, sink = vs.start_per_second_table(spark, vs.content_uv(stream), "content_id", f"{root}/out", {"availableNow": True})
-    q.awaitTermination()
-    assert sink.read().agg(F.sum("uv")).first()[0] == 3
+    vs.start_per_second_table(vs.content_visitors(stream), f"{root}/out", {"availableNow": True}).awaitTermination()
+    assert vs.per_second_uv(spark, f"{root}/out", "content_id").agg(F.sum("uv")).first()[0] == 3
 
 
 def test_rounding_and_trimming_are_exact(spark):

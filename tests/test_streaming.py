@@ -10,7 +10,8 @@ from paylens.session import fresh_path
 from paylens.sources.topic import MESSAGE_SCHEMA, read_message_files
 from paylens.streaming import payments as ps
 from paylens.streaming import visits as vs
-from paylens.streaming.sinks import KeyedSink
+from paylens.sources import loads
+from paylens.streaming.sinks import TotalsSink
 
 T0 = dt.datetime(2016, 10, 25, tzinfo=dt.timezone.utc)
 
@@ -42,19 +43,19 @@ def test_counters_survive_restart_and_replay(spark):
     once = {"availableNow": True}
     job = ps.start_counters(spark, read_message_files(spark, f"{root}/in/*", 1), shops, f"{root}/job", once)
     job.await_all()
-    first = {r.shop_id: r.trade_count for r in job.shop_sink.read().collect()}
+    first = {r.shop_id: r.trade_count for r in job.shop_totals().collect()}
     assert first == {7: 1, 8: 1}
     _messages(spark, SECOND).withColumn("msg_offset", F.col("msg_offset") + 100).write.parquet(f"{root}/in/part-2")
     job = ps.start_counters(spark, read_message_files(spark, f"{root}/in/*", 1), shops, f"{root}/job", once)
     job.await_all()
-    shops_now = {r.shop_id: r.trade_count for r in job.shop_sink.read().collect()}
+    shops_now = {r.shop_id: r.trade_count for r in job.shop_totals().collect()}
     assert shops_now == {7: 3, 8: 2, 9: 1}
-    cities = {r.city_name: r.trade_count for r in job.city_sink.read().collect()}
+    cities = {r.city_name: r.trade_count for r in job.city_totals().collect()}
     assert cities == {"北京": 3, "上海": 2}
-    version = job.shop_sink.table.manifest()["version"]
+    before = job.shop_totals().collect()
     replay = spark.createDataFrame([(7, 3)], "shop_id bigint, trade_count bigint")
     job.shop_sink(replay, 0)
-    assert job.shop_sink.table.manifest()["version"] == version
+    assert sorted(job.shop_totals().collect()) == sorted(before)
     rejects = [r.shop_id for r in spark.read.parquet(job.rejects_path).collect()]
     assert len(rejects) == 4 and rejects.count(None) == 3 and rejects.count(9) == 1
 
@@ -72,9 +73,8 @@ def test_visit_counts_drop_only_late_visits(spark):
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/in/b{i}")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/*")
-    q, sink = vs.start_per_second_table(spark, vs.content_uv(stream), "content_id", f"{root}/out", {"availableNow": True})
-    q.awaitTermination()
-    got = {(r.second, r.content_id): r.uv for r in sink.read().collect()}
+    vs.start_per_second_table(vs.content_visitors(stream), f"{root}/out", {"availableNow": True}).awaitTermination()
+    got = {(r.second, r.content_id): r.uv for r in vs.per_second_uv(spark, f"{root}/out", "content_id").collect()}
     s0 = int(base.timestamp())
     assert got[(s0, 5)] == 2
     assert got[(s0 + 1, 5)] == 1
@@ -83,12 +83,13 @@ def test_visit_counts_drop_only_late_visits(spark):
     assert (s0 + 1800, 6) not in got or got[(s0 + 1800, 6)] == 1
 
 
-def test_keyed_sink_keeps_untouched_keys(spark):
+def test_totals_keep_untouched_keys_and_folders_stay_bounded(spark):
     root = fresh_path(spark, "sink-test")
-    sink = KeyedSink(spark, root, ["k"])
-    sink(spark.createDataFrame([(1, 10), (2, 20)], "k int, v bigint"), 0)
-    sink(spark.createDataFrame([(2, 25), (3, 30)], "k int, v bigint"), 1)
-    assert {r.k: r.v for r in sink.read().collect()} == {1: 10, 2: 25, 3: 30}
+    sink = TotalsSink(spark, root, "k", merge_after=3)
+    for n in range(9):
+        sink(spark.createDataFrame([(2, 20 + n), (3 + n, 30)], "k int, trade_count bigint"), n)
+        assert loads.count(spark, root) <= 3
+    assert {r.k: r.trade_count for r in sink.read().collect()} == {2: 28} | {3 + n: 30 for n in range(9)}
 
 
 def test_database_counter_sink_merges_absolute_totals(spark):
