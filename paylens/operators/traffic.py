@@ -4,8 +4,8 @@ dwell time, per day, per dimension member, per content item and per label.
 The visit log is delivered at least once, so visits are first reduced to one row per
 ``visit_id`` (a shuffle on a near-unique key, free of skew).  A visit then belongs to
 the site total (``dime_id`` 0) and to the province, country and search-engine members
-of ``common_dimension`` whose value equals its trimmed field.  Membership is an equi-join
-with that small lookup, broadcast after a check of its estimated size.
+of ``common_dimension`` whose value equals its trimmed field.  Equal visits are combined
+before each becomes several rows, and only the wanted types are looked up.
 
 Daily tables hold exact distinct counts.  Reports sum them over days, so a visitor seen
 on two days counts twice; the daily tables keep the exact distinct counts.
@@ -13,16 +13,18 @@ on two days counts twice; the daily tables keep the exact distinct counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.functions import blank_to_null, cut_text, trim_ctl, utc_day, utc_epoch_second
-from paylens.functions.lookups import broadcast_lookup
 from paylens.session import fresh_path
 from paylens.sources import tables
 from paylens.sources.versions import write_version
 
 MEMBER_TYPES = (("province", "province"), ("country", "country"), ("Search-engine", "search_engine"))
+ALL_TYPES = ("total", *(t for t, _ in MEMBER_TYPES))
 HOME_COUNTRY = "中国"  # China: the home country, left out of the map's colour scale
 # Default second range of the live-traffic queries: the whole of October 2016 (UTC).
 OCTOBER_2016 = (1475280000, 1477958399)
@@ -41,31 +43,24 @@ def distinct_visits(visits: DataFrame, columns: list[str] | None = None) -> Data
     return visits.select(*cols).distinct()
 
 
-def memberships(visits: DataFrame, dims: DataFrame) -> DataFrame:
-    """Each visit once for the site total (dime_id 0) and once per matching member.
-
-    A visit is exploded into four (type, value) pairs, the first being the site total,
-    and left-joined with the member lookup; the total row keeps id 0 and member rows
-    without a match are dropped.  One pass, no union of two copies of the input."""
-    fields = F.array(
-        F.struct(F.lit("total").alias("type"), F.lit(None).cast("string").alias("value")),
-        *[F.struct(F.lit(t).alias("type"), trim_ctl(c).alias("value")) for t, c in MEMBER_TYPES],
-    )
-    lookup = broadcast_lookup(
-        dims.where(F.col("type").isin([t for t, _ in MEMBER_TYPES])).select(
-            "type", "value", F.col("id").alias("member_id")
-        )
-    )
-    dime_id = F.when(F.col("type") == "total", F.lit(0)).otherwise(F.col("member_id"))
-    return (
-        visits.withColumn("m", F.explode(fields))
-        .select("*", F.col("m.type").alias("type"), F.col("m.value").alias("value"))
-        .drop("m")
-        .join(lookup, ["type", "value"], "left")
-        .withColumn("dime_id", dime_id)
-        .where(F.col("dime_id").isNotNull())
+def memberships(visits: DataFrame, dims: DataFrame, types: Sequence[str] = ALL_TYPES, items: bool = False) -> DataFrame:
+    """Each visit once for the site total (dime_id 0) and once per matching member, as far as
+    ``types`` names them; with ``items`` also once for its content item, whose id is then in
+    ``item_id`` while ``dime_id`` is null.  One pass, no union of copies of the input."""
+    no_item = F.lit(None).cast("long").alias("item_id")
+    columns = {"total": F.lit(None).cast("string")} | {t: trim_ctl(c) for t, c in MEMBER_TYPES}
+    fields = [F.struct(F.lit(t).alias("type"), columns[t].alias("value"), no_item) for t in types]
+    if items:
+        fields.append(F.struct(F.lit("item").alias("type"), columns["total"].alias("value"), F.col("content_id").alias("item_id")))
+    members = dims.where(F.col("type").isin(list(types))).select("type", "value", F.col("id").alias("member_id"))
+    rows = (
+        visits.select("*", F.inline(F.array(*fields)))
+        .join(members, ["type", "value"], "left")
+        .withColumn("dime_id", F.when(F.col("type") == "total", 0).otherwise(F.col("member_id")))
+        .where(F.col("dime_id").isNotNull() | F.col("item_id").isNotNull())
         .drop("type", "value", "member_id")
     )
+    return rows if items else rows.drop("item_id")
 
 
 def _traffic_aggs(with_time: bool = False) -> list[Column]:
@@ -79,15 +74,25 @@ def _traffic_aggs(with_time: bool = False) -> list[Column]:
     return aggs
 
 
-def traffic_daily_rollup(visits: DataFrame, dims: DataFrame) -> DataFrame:
-    """``dime_id, day, pv, uv, ip, time`` for the site total and every member, per UTC day."""
-    v = distinct_visits(
-        visits, ["ts", "visitor_id", "ip", "province", "country", "search_engine", "dwell_seconds"]
-    ).withColumn("day", utc_day("ts"))
+def traffic_daily_rollup(visits: DataFrame, dims: DataFrame, types: Sequence[str] = ALL_TYPES) -> DataFrame:
+    """``dime_id, day, pv, uv, ip, time`` per UTC day for the members of ``types``, by default
+    the site total and every member.  All visits of one visitor from one address and region
+    on one day are one row before they are looked up."""
+    fields = [c for t, c in MEMBER_TYPES if t in types]
+    alike = (
+        distinct_visits(visits, ["ts", "visitor_id", "ip", *fields, "dwell_seconds"])
+        .groupBy(utc_day("ts").alias("day"), "visitor_id", "ip", *fields)
+        .agg(F.count(F.lit(1)).alias("visits"), F.sum("dwell_seconds").alias("dwell_seconds"))
+    )
     return (
-        memberships(v, dims)
+        memberships(alike, dims, types)
         .groupBy("dime_id", "day")
-        .agg(*_traffic_aggs(with_time=True))
+        .agg(
+            F.sum("visits").alias("pv"),
+            F.countDistinct("visitor_id").alias("uv"),
+            F.countDistinct("ip").alias("ip"),
+            F.coalesce(F.sum("dwell_seconds"), F.lit(0)).alias("time"),
+        )
         .select(F.col("dime_id").cast("int"), "day", "pv", "uv", "ip", "time")
     )
 
@@ -155,23 +160,25 @@ def content_daily_rollup(visits: DataFrame) -> DataFrame:
     )
 
 
-def dimension_breakdown(daily: DataFrame, dims: DataFrame, dim_type: str) -> DataFrame:
-    """Summed pv, uv, ip per member of one type, largest uv first (ties by id)."""
-    members = broadcast_lookup(
-        dims.where(F.col("type") == dim_type).select(F.col("id").alias("dime_id"), F.col("value").alias("name"))
-    )
+def member_totals(daily: DataFrame, dims: DataFrame, types: Sequence[str]) -> DataFrame:
+    """``type, dime_id, name, pv, uv, ip`` summed over days, per member of ``types``."""
+    members = dims.where(F.col("type").isin(list(types))).select("type", F.col("id").alias("dime_id"), F.col("value").alias("name"))
     return (
         daily.groupBy("dime_id")
         .agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"), F.sum("ip").alias("ip"))
         .join(members, "dime_id")
-        .select(F.col("dime_id").cast("int"), "name", "pv", "uv", "ip")
-        .orderBy(F.desc("uv"), F.asc("dime_id"))
+        .select("type", F.col("dime_id").cast("int"), "name", "pv", "uv", "ip")
     )
 
 
+def dimension_breakdown(daily: DataFrame, dims: DataFrame, dim_type: str) -> DataFrame:
+    """Summed pv, uv, ip per member of one type, largest uv first (ties by id)."""
+    return member_totals(daily, dims, [dim_type]).drop("type").orderBy(F.desc("uv"), F.asc("dime_id"))
+
+
 def label_breakdown(daily: DataFrame, labels: DataFrame) -> DataFrame:
     """Summed pv, uv, ip per label present in the label lookup, with its name."""
-    names = broadcast_lookup(labels.select(F.col("id").alias("label_id"), F.col("value").alias("name")))
+    names = labels.select(F.col("id").alias("label_id"), F.col("value").alias("name"))
     return (
         daily.groupBy("label_id")
         .agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"), F.sum("ip").alias("ip"))
@@ -235,13 +242,12 @@ def share_of_total(gender: DataFrame, channel: DataFrame) -> DataFrame:
     return both.withColumn("share", F.try_divide(F.col("uv") * 100.0, total.cast("double")))
 
 
-def heat_scale(province: DataFrame, country: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
-    both = province.select(F.lit("province").alias("type"), "dime_id", "name", "uv").unionByName(
-        country.select(F.lit("country").alias("type"), "dime_id", "name", "uv")
-    )
+def heat_scale(totals: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
+    """Visitors of each member in ``totals`` as a share of the greatest of its type; the home
+    country is left out of the maximum and shown as ``-``."""
     is_home = (F.col("type") == "country") & (F.col("name") == home)
     m = F.max(F.when(~is_home, F.col("uv"))).over(Window.partitionBy("type"))
-    return both.select(
+    return totals.select(
         "type",
         "dime_id",
         F.when(is_home, F.lit("-")).otherwise(F.col("name")).alias("name"),
@@ -250,17 +256,15 @@ def heat_scale(province: DataFrame, country: DataFrame, home: str = HOME_COUNTRY
     )
 
 
-def region_geo_enrich(province: DataFrame, country: DataFrame, points: DataFrame) -> DataFrame:
-    both = province.select(F.lit("province").alias("type"), "dime_id", "name", "uv").unionByName(
-        country.select(F.lit("country").alias("type"), "dime_id", "name", "uv")
-    )
-    geo = broadcast_lookup(points.select(F.col("place_name").alias("name"), "longitude", "latitude"))
-    return both.join(geo, "name", "left").select("type", "dime_id", "name", "uv", "longitude", "latitude")
+def region_geo_enrich(totals: DataFrame, points: DataFrame) -> DataFrame:
+    """Visitors of each member in ``totals`` with the coordinates of its name, null if unknown."""
+    geo = points.select(F.col("place_name").alias("name"), "longitude", "latitude")
+    return totals.join(geo, "name", "left").select("type", "dime_id", "name", "uv", "longitude", "latitude")
 
 
 def dimension_alias(visits: DataFrame, aliases: DataFrame) -> DataFrame:
     """Country traffic with other spellings mapped to the canonical name."""
-    names = broadcast_lookup(aliases.select(F.col("alias").alias("country"), "canonical"))
+    names = aliases.select(F.col("alias").alias("country"), "canonical")
     return (
         distinct_visits(visits, ["visitor_id", "country"])
         .select("visit_id", "visitor_id", blank_to_null("country").alias("country"))
@@ -341,6 +345,13 @@ def per_second_content_uv(visits: DataFrame) -> DataFrame:
     )
 
 
+def per_second_uv(visits: DataFrame, dims: DataFrame) -> DataFrame:
+    """``(second, dime_id, item_id, uv)``: the rows of both per-second tables from one pass
+    over the visits; members have no ``item_id``, content items no ``dime_id``."""
+    v = visits.select("visitor_id", "content_id", "province", "country", "search_engine", utc_epoch_second("ts").alias("second"))
+    return memberships(v, dims, items=True).groupBy("second", "dime_id", "item_id").agg(F.countDistinct("visitor_id").alias("uv"))
+
+
 def visits_between(visits: DataFrame, start: int, end: int) -> DataFrame:
     """Visits from epoch second ``start`` to ``end``, both whole; the bounds reach the scan."""
     return visits.where((F.col("ts") >= F.timestamp_seconds(F.lit(start))) & (F.col("ts") < F.timestamp_seconds(F.lit(end + 1))))
@@ -351,7 +362,7 @@ def stream_start_time(per_second: DataFrame) -> DataFrame:
 
 
 def region_uv_range(per_second: DataFrame, dims: DataFrame, start: int, end: int) -> DataFrame:
-    names = broadcast_lookup(dims.select(F.col("id").alias("dime_id"), F.col("value").alias("name")))
+    names = dims.select(F.col("id").alias("dime_id"), F.col("value").alias("name"))
     return (
         per_second.where(F.col("second").between(start, end))
         .groupBy("dime_id")
@@ -376,46 +387,30 @@ def top_content_range(per_second: DataFrame, detail: DataFrame, start: int, end:
     )
 
 
-def traffic_snapshots(
-    dim_second: DataFrame, content_second: DataFrame, dims: DataFrame, detail: DataFrame, k: int = 15
-) -> DataFrame:
-    """Per second: the member list and the top-k content list, each sorted by uv
-    descending then id.  Lists are bounded: members by the lookup, content by k.  Members
+def traffic_snapshots(per_second: DataFrame, dims: DataFrame, detail: DataFrame, k: int = 15) -> DataFrame:
+    """Per second of ``per_second_uv``: the member list and the top-k content list, each sorted
+    by uv descending then id.  Lists are bounded: members by the lookup, content by k.  Members
     without a name and items without a detail row keep their second but not a place in its
-    lists, so each per-second table is read once."""
-    names = broadcast_lookup(dims.select("id", F.col("value").alias("name")))
-    member = F.struct((-F.col("uv")).alias("k"), "dime_id", "name", "uv")
-    area = (
-        dim_second.join(names, F.col("dime_id") == F.col("id"), "left")
-        .groupBy("second")
-        .agg(F.sort_array(F.collect_list(F.when(F.col("id").isNotNull(), member))).alias("a"))
-        .select(
-            "second",
-            F.transform("a", lambda x: F.struct(
-                x["dime_id"].cast("int").alias("dime_id"), x["name"].alias("name"), x["uv"].alias("uv")
-            )).alias("area"),
-        )
+    lists."""
+    is_item = F.col("item_id").isNotNull()
+    rank = F.row_number().over(Window.partitionBy("second", is_item).orderBy(F.desc("uv"), F.asc("item_id")))
+    rows = (
+        per_second.withColumn("rank", rank)
+        .where(~is_item | (F.col("rank") <= k))
+        .join(dims.select(F.col("id").alias("dime_id"), F.col("value").alias("name")), "dime_id", "left")
+        .join(detail.select(F.col("content_id").alias("item_id"), "content_id", "url", "title"), "item_id", "left")
     )
-    rank = Window.partitionBy("second").orderBy(F.desc("uv"), F.asc("content_id"))
-    item = F.struct((-F.col("uv")).alias("k"), "content_id", "uv", "url", "title")
-    content = (
-        content_second.withColumn("rn", F.row_number().over(rank))
-        .where(F.col("rn") <= k)
-        .join(detail.select(F.col("content_id").alias("id"), "url", "title"), F.col("content_id") == F.col("id"), "left")
-        .groupBy("second")
-        .agg(F.sort_array(F.collect_list(F.when(F.col("id").isNotNull(), item))).alias("c"))
-        .select(
-            "second",
-            F.transform("c", lambda x: F.struct(
-                x["content_id"].alias("content_id"), x["uv"].alias("uv"), x["url"].alias("url"),
-                x["title"].alias("title"),
-            )).alias("content"),
-        )
+    member = F.struct((-F.col("uv")).alias("order"), F.col("dime_id").cast("int").alias("dime_id"), "name", "uv")
+    item = F.struct((-F.col("uv")).alias("order"), "content_id", "uv", "url", "title")
+    without_order = lambda x, *names: F.struct(*[x[n].alias(n) for n in names])
+    lists = rows.groupBy("second").agg(
+        F.sort_array(F.collect_list(F.when(F.col("name").isNotNull(), member))).alias("members"),
+        F.sort_array(F.collect_list(F.when(F.col("content_id").isNotNull(), item))).alias("items"),
     )
-    empty_area = F.array().cast("array<struct<dime_id:int,name:string,uv:bigint>>")
-    empty_content = F.array().cast("array<struct<content_id:bigint,uv:bigint,url:string,title:string>>")
-    return area.join(content, "second", "full").select(
-        "second", F.coalesce("area", empty_area).alias("area"), F.coalesce("content", empty_content).alias("content")
+    return lists.select(
+        "second",
+        F.transform("members", lambda x: without_order(x, "dime_id", "name", "uv")).alias("area"),
+        F.transform("items", lambda x: without_order(x, "content_id", "uv", "url", "title")).alias("content"),
     )
 
 
@@ -440,13 +435,15 @@ def run_daily_site_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return daily_site_traffic(tables.visits(spark, folder))
 
 
-def _breakdown(spark: SparkSession, folder: str, dim_type: str) -> DataFrame:
+def run_dimension_breakdown(spark: SparkSession, folder: str, dim_type: str = "province") -> DataFrame:
     dims = _dims(spark, folder)
-    return dimension_breakdown(traffic_daily_rollup(tables.visits(spark, folder), dims), dims, dim_type)
+    return dimension_breakdown(traffic_daily_rollup(tables.visits(spark, folder), dims, [dim_type]), dims, dim_type)
 
 
-def run_dimension_breakdown(spark: SparkSession, folder: str, dim_type: str = "province") -> DataFrame:
-    return _breakdown(spark, folder, dim_type)
+def _regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of provinces and countries, from one rollup."""
+    dims, types = _dims(spark, folder), ["province", "country"]
+    return member_totals(traffic_daily_rollup(tables.visits(spark, folder), dims, types), dims, types)
 
 
 def _gender(spark: SparkSession, folder: str) -> DataFrame:
@@ -487,15 +484,11 @@ def run_share_of_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_heat_scale(spark: SparkSession, folder: str) -> DataFrame:
-    return heat_scale(_breakdown(spark, folder, "province"), _breakdown(spark, folder, "country"))
+    return heat_scale(_regions(spark, folder))
 
 
 def run_region_geo_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    return region_geo_enrich(
-        _breakdown(spark, folder, "province"),
-        _breakdown(spark, folder, "country"),
-        tables.read_table(spark, folder, "geo_points"),
-    )
+    return region_geo_enrich(_regions(spark, folder), tables.read_table(spark, folder, "geo_points"))
 
 
 def run_dimension_alias(spark: SparkSession, folder: str) -> DataFrame:
@@ -543,9 +536,8 @@ def run_top_content_range(
 
 
 def run_traffic_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    v = tables.visits(spark, folder)
     dims = _dims(spark, folder)
-    return traffic_snapshots(per_second_dimension_uv(v, dims), per_second_content_uv(v), dims, _detail(spark, folder))
+    return traffic_snapshots(per_second_uv(tables.visits(spark, folder), dims), dims, _detail(spark, folder))
 
 
 # ---------------------------------------------------------------- the same results in SQL

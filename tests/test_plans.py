@@ -39,3 +39,18 @@ def test_history_filters_push_to_the_scan(spark, folder):
 def test_lookups_are_broadcast(spark, folder):
     plan = _plan(traffic.run_dimension_breakdown(spark, folder))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_traffic_reports_read_the_visits_once(spark, folder):
+    dims = traffic._dims(spark, folder)
+    reports = [
+        traffic.traffic_daily_rollup(traffic.tables.visits(spark, folder), dims),
+        traffic.run_dimension_breakdown(spark, folder),
+        traffic.run_heat_scale(spark, folder),
+        traffic.run_region_geo_enrich(spark, folder),
+        traffic.run_traffic_snapshots(spark, folder),
+    ]
+    for df in reports:
+        scans = [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "visit_id#" in line and "Relation" in line]
+        assert len(scans) == 1
+    assert "search_engine" not in _plan(reports[2]).partition("ReadSchema")[2].partition(">")[0]
