@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paylens.sources.tables import read_table
 
-BROADCAST_SOURCES = 20_000
+BROADCAST_STEPS = 2_000_000  # probabilities of all sources together, 16 MB
 TAIL = 40  # entries of a distribution beyond mean plus ten deviations
 
 
@@ -23,10 +23,14 @@ def uniform(seed: int, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / F.lit(float(2**53))
 
 
+def _last_step(rate: Column) -> Column:
+    return F.ceil(rate + 10 * F.sqrt(rate) + TAIL)
+
+
 def poisson_steps(rate: Column) -> Column:
     """Probabilities of at most 0, 1, 2, ... events at ``rate``, as far as double precision
     tells them from 1."""
-    last = F.ceil(rate + 10 * F.sqrt(rate) + TAIL).cast("int")
+    last = _last_step(rate).cast("int")
     first = F.struct((-rate).alias("log"), F.array(F.exp(-rate)).alias("steps"))
 
     def step(done: Column, k: Column) -> Column:
@@ -64,7 +68,7 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 11, number: str | None =
     copies; an empty table stays empty; further columns stay, but one named as ``number``
     is replaced."""
     steps = rates.select("source", F.when(F.col("rate") > 0, poisson_steps(F.col("rate"))).alias("steps")).alias("r")
-    if rates.count() <= BROADCAST_SOURCES:
+    if (rates.agg(F.sum(_last_step(F.col("rate")))).first()[0] or 0) <= BROADCAST_STEPS:
         steps = F.broadcast(steps).alias("r")
     # A document travels as one column, so its own column names cannot clash with these.
     own = F.struct(*[c for c in docs.columns if c != number])
