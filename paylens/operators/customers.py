@@ -109,20 +109,28 @@ def _second(text: str) -> Column:
 
 def payment_lead_views(views: DataFrame, pays: DataFrame) -> DataFrame:
     """Each payment with the same customer's latest view of that shop up to then.  Both logs
-    are sorted together once per customer and shop; the latest view is carried forward."""
+    are sorted together once per customer, shop and day, and the latest view is carried
+    forward; payments without a view that day take the last one of earlier days.  A customer
+    with a very long history at one shop is thus shared between tasks."""
+    pair = ("user_id", "shop_id")
 
     def events(log: DataFrame, time: str, paid: bool) -> DataFrame:
-        rows = log.where(F.col("shop_id").isNotNull())
-        return rows.select("seq", "user_id", "shop_id", _second(time).alias("at"), F.lit(paid).alias("paid")).where("at is not null")
-
-    view = F.when(~F.col("paid"), F.struct("seq", "at"))
-    order = Window.partitionBy("user_id", "shop_id").orderBy("at", "paid", "seq").rowsBetween(Window.unboundedPreceding, 0)
+        at = log.where(F.col("shop_id").isNotNull()).select("seq", *pair, _second(time).alias("at"), F.lit(paid).alias("paid"))
+        return at.where("at is not null").withColumn("day", F.floor(F.col("at") / 86400))
+
+    seen, paid = events(views, "view_time", False), events(pays, "pay_time", True)
+    view = F.struct("at", "seq")
+    today = Window.partitionBy(*pair, "day").orderBy("at", "paid", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    found = seen.unionByName(paid).withColumn("view", F.last(F.when(~F.col("paid"), view), ignorenulls=True).over(today)).where("paid")
+    last = seen.groupBy(*pair, "day").agg(F.max("at").alias("at"), F.max_by("seq", view).alias("seq")).select(*pair, "day", view.alias("last"))
+    earlier = Window.partitionBy(*pair).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = last.unionByName(paid.select(*pair, "day", F.lit(None).cast("struct<at:bigint,seq:bigint>").alias("last")).distinct())
+    days = days.groupBy(*pair, "day").agg(F.max("last").alias("last")).withColumn("before", F.last("last", ignorenulls=True).over(earlier))
+    view = F.coalesce("view", "before")
     return (
-        events(views, "view_time", False)
-        .unionByName(events(pays, "pay_time", True))
-        .withColumn("view", F.last(view, ignorenulls=True).over(order))
-        .where("paid and view is not null")
-        .select("seq", "user_id", "shop_id", F.col("view.seq").alias("view_seq"), (F.col("at") - F.col("view.at")).alias("lag_seconds"))
+        found.join(days.select(*pair, "day", "before").where("before is not null"), [*pair, "day"], "left")
+        .select("seq", *pair, view["seq"].alias("view_seq"), (F.col("at") - view["at"]).alias("lag_seconds"))
+        .where("view_seq is not null")
     )
 
 

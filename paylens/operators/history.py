@@ -121,7 +121,8 @@ def upsert_history(spark: SparkSession, root: str, records: DataFrame) -> None:
 
 
 def _by_user(records: DataFrame) -> DataFrame:
-    return records.select(*HISTORY_COLUMNS).repartitionByRange(*HISTORY_KEYS).sortWithinPartitions(*HISTORY_KEYS)
+    """Each user in one file, where the rows of few users share a row group."""
+    return records.select(*HISTORY_COLUMNS).repartition("user_id").sortWithinPartitions(*HISTORY_KEYS)
 
 
 def add_history(root: str, records: DataFrame) -> None:

@@ -56,3 +56,10 @@ def test_classified_traffic_covers_every_visit(spark, folder):
     visits = traffic.distinct_visits(tables.visits(spark, folder)).count()
     assert sum(r.pv for r in out.values()) == visits
     assert all(out[k].pv >= known[k].pv for k in known)
+
+
+def test_gender_predictions_do_not_depend_on_row_order(spark, folder):
+    v, detail, channels = tables.visits(spark, folder), *(tables.read_table(spark, folder, t) for t in ("content_detail", "common_channel"))
+    shuffled = v.orderBy(F.xxhash64("visit_id", "ts")).repartition(5)
+    first, second = ({r.visitor_id: r.gender_id for r in models.visitor_gender_model(x, detail, channels).collect()} for x in (v, shuffled))
+    assert first == second
