@@ -264,5 +264,6 @@ def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of base spans per kind and all spans of every document."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     found = with_spans(docs, fit_judge(docs))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    of_kind = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
+    counts = [of_kind(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans"))

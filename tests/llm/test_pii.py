@@ -84,8 +84,12 @@ def test_numbers_that_fail_the_card_check_are_not_added(make_docs):
     assert {r.doc_id: r.s for r in out.collect()} == {1: "", 2: "card:3:25", 3: "phone:5:19", 4: ""}
 
 
-def test_digest_query(spark, make_docs, tmp_path):
-    make_docs([(1, "me@host.org"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+def test_query_counts_and_digests(spark, make_docs, rows, tmp_path):
+    make_docs(rows).write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r for r in pii.run_personal_data(spark, str(tmp_path)).collect()}
-    assert got[1].n_email == 1 and got[1].base_sha256 == hashlib.sha256(b"email:0:11").hexdigest()
-    assert got[2].spans == "" and got[2].base_sha256 == hashlib.sha256(b"").hexdigest()
+    for i, t in rows:
+        spans = plain_spans(t or "")
+        counts = [sum(s.startswith(k + ":") for s in spans) for k in pii.KINDS]
+        assert [got[i].n_email, got[i].n_ip, got[i].n_card, got[i].n_phone] == counts, repr(t)[:80]
+        assert got[i].base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert set(spans) <= set(got[i].spans.split(",")) | {""}
