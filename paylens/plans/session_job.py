@@ -15,36 +15,47 @@ from paylens.sources import tables
 from paylens.sources.versions import write_version
 
 
+def _numbered(rows: DataFrame, keys: tuple[str, ...], gap_minutes: int) -> DataFrame:
+    """``rows``, each with a ``first`` and ``last`` visit, with the number of their session
+    within ``keys``: a new one begins after every pause longer than the gap."""
+    order = Window.partitionBy(*keys).orderBy("first")
+    pause = F.unix_micros("first.ts") - F.lag(F.unix_micros("last.ts")).over(order)
+    begins = F.coalesce(pause > gap_minutes * 60_000_000, F.lit(True)).cast("int")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("begins", begins).withColumn("session", F.sum("begins").over(so_far))
+
+
 def visit_sessions(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """One row per session with its length, dwell time, entry and exit page."""
+    """One row per session with its length, dwell time, entry and exit page.
+
+    Visits are first joined into sessions within each visitor's day, which spreads a very busy
+    visitor over many tasks; the few sessions of each day are then joined across midnight."""
     once = visits.select("visit_id", "visitor_id", "ts", "dwell_seconds", "search_engine", "content_id").distinct()
-    order = Window.partitionBy("visitor_id").orderBy("ts", "visit_id")
-    pause = F.unix_micros("ts") - F.lag(F.unix_micros("ts")).over(order)
-    started = F.coalesce(pause > gap_minutes * 60_000_000, F.lit(True)).cast("int")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    place = F.struct("ts", "visit_id")
-    return (
-        once.withColumn("started", started)
-        .withColumn("session", F.sum("started").over(so_far))
-        .groupBy("visitor_id", "session")
-        .agg(
-            F.min("ts").alias("session_start"),
-            F.max("ts").alias("session_end"),
-            F.count(F.lit(1)).alias("pv"),
-            F.coalesce(F.sum("dwell_seconds"), F.lit(0)).cast("long").alias("dwell_seconds"),
-            F.min_by(F.struct("search_engine", "content_id"), place).alias("entry"),
-            F.max_by(F.struct("content_id"), place).alias("exit"),
-        )
-        .select(
-            "visitor_id",
-            "session_start",
-            "session_end",
-            "pv",
-            "dwell_seconds",
-            "entry.search_engine",
-            F.col("entry.content_id").alias("entry_content"),
-            F.col("exit.content_id").alias("exit_content"),
+    visit = F.struct("ts", "visit_id", "search_engine", "content_id")
+    rows = once.select(
+        "visitor_id", utc_day("ts").alias("day"), visit.alias("first"), visit.alias("last"),
+        F.lit(1).cast("long").alias("pv"), F.col("dwell_seconds").cast("long"),
+    )
+    for keys in (("visitor_id", "day"), ("visitor_id",)):
+        rows = (
+            _numbered(rows, keys, gap_minutes)
+            .groupBy(*keys, "session")
+            .agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.sum("pv").alias("pv"),
+                F.coalesce(F.sum("dwell_seconds"), F.lit(0)).alias("dwell_seconds"),
+            )
         )
+    return rows.select(
+        "visitor_id",
+        F.col("first.ts").alias("session_start"),
+        F.col("last.ts").alias("session_end"),
+        "pv",
+        "dwell_seconds",
+        "first.search_engine",
+        F.col("first.content_id").alias("entry_content"),
+        F.col("last.content_id").alias("exit_content"),
     )
 
 

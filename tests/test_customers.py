@@ -74,6 +74,16 @@ def test_sessions_split_after_the_gap_only(spark):
     ]
 
 
+def test_sessions_run_across_midnight(spark):
+    """Made-up visits every 20 minutes for two days are one session; a day later comes another."""
+    start = dt.datetime(2016, 1, 1)
+    rows = [(i, 9, start + dt.timedelta(minutes=20 * i), 1, "a" if i == 0 else None, i) for i in range(144)]
+    rows.append((200, 9, start + dt.timedelta(days=3), None, "b", None))
+    visits = spark.createDataFrame(rows, "visit_id long, visitor_id long, ts timestamp, dwell_seconds int, search_engine string, content_id long")
+    got = sorted(tuple(r)[3:] for r in session_job.visit_sessions(visits).collect())
+    assert got == [(1, 0, "b", None, None), (144, 144, "a", 0, 143)]
+
+
 def test_forecast_beats_the_mean_of_the_fortnight_before(spark, folder):
     start = dt.date(2016, 10, 18)
     found = forecast.run_shop_flow_forecast(spark, folder).toPandas()
