@@ -34,7 +34,8 @@ def item_tastes(seen: DataFrame, items: DataFrame) -> DataFrame:
     is read by visitors of gender 1), ``zeros`` (of gender 0) and ``evidence``, thousandths of
     the logarithm of their ratio, whole so that sums don't depend on row order."""
     one, zero = F.count_if(F.col("gender_id") == 1), F.count_if(F.col("gender_id") == 0)
-    counted = seen.where("content_id is not null").groupBy("content_id").agg(F.count("*").alias("readers"), one.alias("n1"), zero.alias("n0"))
+    read = seen.where("content_id is not null").groupBy("content_id")
+    counted = read.agg(F.count("*").alias("readers"), one.alias("n1"), zero.alias("n0"))
     total = counted.agg(F.sum("n1").alias("n1"), F.sum("n0").alias("n0")).first()
     share = ((total.n1 or 0) + 1) / ((total.n1 or 0) + (total.n0 or 0) + 2)
     listed = items.select("content_id", F.lit(True).alias("listed"))
@@ -42,7 +43,13 @@ def item_tastes(seen: DataFrame, items: DataFrame) -> DataFrame:
     return (
         counted.join(listed, "content_id", "full")
         .na.fill(0, ["readers", "n1", "n0"])
-        .select("content_id", "readers", F.col("listed").isNotNull().alias("listed"), (ratio / share).alias("ones"), ((1 - ratio) / (1 - share)).alias("zeros"))
+        .select(
+            "content_id",
+            "readers",
+            F.col("listed").isNotNull().alias("listed"),
+            (ratio / share).alias("ones"),
+            ((1 - ratio) / (1 - share)).alias("zeros"),
+        )
         .withColumn("evidence", F.round(1000 * F.log(F.col("ones") / F.col("zeros"))).cast("long"))
     )
 
