@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(
@@ -61,3 +61,9 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared work folder, for one run of one job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def deal_out(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` in ``spark.sql.shuffle.partitions`` shares.  Adaptive
+    execution does not merge these, so aggregates over nearly unique keys stay small."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
