@@ -4,8 +4,8 @@ Each payment is enriched with its shop's city, level-2 category and spend level
 sortable key (user id padded to eight digits, then yyyyMMdd).  Because that key has no
 shop or time of day, a user's payments on one day overwrite each other and the one
 written last in the log wins.  ``last_per_day`` expresses that as a ``max_by(seq)``
-aggregate, which Spark combines partially per task before the shuffle on
-(user, day), so a heavy user never needs to be sorted in one task.
+aggregate.  Few users pay twice a day, so rows are shuffled before they are aggregated:
+tasks that read the log keep nothing, and the others hold one shuffle partition each.
 
 The table grows by loads: each is written once, sorted by user and day and with Bloom
 filters on the user, and the last load of a user and day wins when the table is read.  A
@@ -33,6 +33,8 @@ HISTORY_COLUMNS = [
     "row_key",
 ]
 HISTORY_KEYS = ["user_id", "pay_date"]
+# What is not known from the keys, as the row key is.
+DETAILS = [c for c in HISTORY_COLUMNS if c not in (*HISTORY_KEYS, "row_key")]
 SEARCHABLE = {"parquet.bloom.filter.enabled#user_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
@@ -91,12 +93,14 @@ def history_rejects(shops: DataFrame, pays: DataFrame) -> DataFrame:
 
 
 def last_per_day(records: DataFrame) -> DataFrame:
-    """One record per (user_id, pay_date): the one with the greatest ``seq``."""
-    rest = [c for c in HISTORY_COLUMNS if c not in HISTORY_KEYS]
+    """One record per (user_id, pay_date): the one with the greatest ``seq``.  Each user's
+    records end up in one partition."""
     return (
-        records.groupBy(*HISTORY_KEYS)
-        .agg(F.max_by(F.struct(*rest), F.col("seq")).alias("r"))
-        .select(*HISTORY_KEYS, *[F.col(f"r.{c}").alias(c) for c in rest])
+        records.select(*HISTORY_KEYS, *DETAILS)
+        .repartition("user_id")
+        .groupBy(*HISTORY_KEYS)
+        .agg(F.max_by(F.struct(*DETAILS), F.col("seq")).alias("r"))
+        .select(*HISTORY_KEYS, "r.*", row_key("user_id", F.col("pay_date")).alias("row_key"))
     )
 
 
@@ -117,7 +121,7 @@ def upsert_history(spark: SparkSession, root: str, records: DataFrame) -> None:
     """Load enriched records into the history table at ``root``, creating it if absent.
     Within the load the last record per user and day wins; it then replaces that of earlier
     loads, and all other records are kept."""
-    add_history(root, last_per_day(records))
+    loads.add(last_per_day(records).sortWithinPartitions(*HISTORY_KEYS), root, SEARCHABLE)
 
 
 def _by_user(records: DataFrame) -> DataFrame:
@@ -136,7 +140,8 @@ def compact_history(spark: SparkSession, root: str) -> None:
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
-    return loads.latest(spark, root, HISTORY_KEYS).select(*HISTORY_COLUMNS)
+    rows = loads.latest(spark, root, HISTORY_KEYS, DETAILS)
+    return rows.select(*HISTORY_KEYS, *DETAILS, row_key("user_id", F.col("pay_date")).alias("row_key"))
 
 
 def history_range(

@@ -63,13 +63,13 @@ def count(spark: SparkSession, root: str) -> int:
     return sum(map(len, _current(spark, root).values()))
 
 
-def latest(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
+def latest(spark: SparkSession, root: str, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key, that of the last load which has the key; every load holds a key once.
-    Filters on keys reach the scans."""
+    Filters on keys reach the scans.  ``columns`` are the others wanted, by default all."""
     rows = read(spark, root)
+    rest = list(columns or [c for c in rows.columns if c not in (*keys, LOAD)])
     if count(spark, root) == 1:
-        return rows.drop(LOAD)
-    rest = [c for c in rows.columns if c not in (*keys, LOAD)]
+        return rows.select(*keys, *rest)
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), LOAD).alias("last")).select(*keys, "last.*")
 
 
