@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions import blank_to_null, date_prefix, parse_date_text, parse_ts19, row_key
+from paylens.session import deal_out
 from paylens.sources import loads, tables
 
 HISTORY_COLUMNS = [
@@ -110,7 +111,7 @@ def history_last_per_day(shops: DataFrame, pays: DataFrame) -> DataFrame:
     known = pays.join(shops.select("shop_id"), "shop_id", "left_semi")
     dated = known.select("user_id", "shop_id", "seq", date_prefix("pay_time").alias("pay_date"), parse_ts19("pay_time").alias("pay_time"))
     last = (
-        dated.where(F.col("pay_date").isNotNull())
+        deal_out(dated.where(F.col("pay_date").isNotNull()), *HISTORY_KEYS)
         .groupBy(*HISTORY_KEYS)
         .agg(F.max_by("shop_id", "seq").alias("shop_id"), F.max_by("pay_time", "seq").alias("pay_time"), F.max("seq").alias("seq"))
     )
