@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.functions import date_prefix, parse_date_text
-from paylens.session import fresh_path
+from paylens.session import deal_out, fresh_path
 from paylens.sources import tables
 from paylens.sources.versions import write_version
 
@@ -34,6 +34,7 @@ def customer_months(pays: DataFrame, views: DataFrame, start: dt.date) -> DataFr
         pays.select("user_id", date_prefix("pay_time").alias("day"), F.lit(True).alias("paid"))
         .unionByName(views.select("user_id", date_prefix("view_time").alias("day"), F.lit(False).alias("paid")))
         .where(F.col("day") < F.lit(start))
+        .transform(deal_out, "user_id")  # serves both aggregates
         .groupBy("user_id", "day")
         .agg(F.count_if("paid").alias("pays"), F.count_if(~F.col("paid")).alias("views"))
     )
