@@ -30,13 +30,12 @@ def log_faults(log: DataFrame, shops: DataFrame, name: str) -> DataFrame:
     each day is all that has to be compared."""
     same = ("user_id", "shop_id", "time")
     rows = log.select("seq", "user_id", "shop_id", F.substring("event_time", 1, 19).alias("time"), date_prefix("event_time").alias("day"))
-    first = rows.groupBy(*same).agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n")).where("n > 1").alias("f")
+    first = F.min("seq").over(Window.partitionBy(*same)).alias("first_seq")  # the log is shuffled once
     later = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)  # one row per day
     days = rows.where("day is not null").groupBy("day").agg(F.min("seq").alias("first"))
     days = days.select("day", F.min("first").over(later).alias("later_seq"))
     known = shops.select("shop_id", F.lit(True).alias("known"))
-    alike = [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in same]
-    found = rows.alias("r").join(first, alike, "left").select("r.*", "first_seq").join(days, "day", "left").join(known, "shop_id", "left")
+    found = rows.select("*", first).join(days, "day", "left").join(known, "shop_id", "left")
     flags = {
         "no_shop": F.col("shop_id").isNull(),
         "unknown_shop": F.col("shop_id").isNotNull() & F.col("known").isNull(),
