@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.functions import blank_to_null, cut_text, trim_ctl, utc_day, utc_epoch_second
-from paylens.session import fresh_path
+from paylens.session import deal_out, fresh_path
 from paylens.sources import tables
 from paylens.sources.versions import write_version
 
@@ -86,6 +86,7 @@ def traffic_daily_rollup(visits: DataFrame, dims: DataFrame, types: Sequence[str
     )
     return (
         memberships(alike, dims, types)
+        .transform(deal_out, "dime_id", "day", "visitor_id", "ip")  # a task would hold every member of its visits
         .groupBy("dime_id", "day")
         .agg(
             F.sum("visits").alias("pv"),

@@ -20,7 +20,8 @@ from paylens.sources.versions import write_version
 def write_daily_tables(visits: DataFrame, dims: DataFrame, detail: DataFrame, out: str) -> dict[str, str]:
     """Write the ``dimension``, ``gender``, ``channel`` and ``content`` daily tables under
     ``out``; returns the path of each."""
-    once = write_version(traffic.distinct_visits(visits).drop("visit_id"), f"{out}/visits_once")
+    # Repeats are rare: dealt out first, visits are compared in the small shares of the shuffle.
+    once = write_version(traffic.distinct_visits(visits.repartition("visit_id")).drop("visit_id"), f"{out}/visits_once")
     visits = visits.sparkSession.read.parquet(once)
     daily = {
         "dimension": traffic.traffic_daily_rollup(visits, dims),
