@@ -7,13 +7,17 @@ shop, so a busy shop or customer is spread over many tasks first.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.functions import blank_to_null, date_prefix, parse_ts19
+from paylens.operators.shared_customers import most_shared
 from paylens.sources import tables
 
-SHOPS_PER_PART = 1000  # shops of one customer that a task pairs with that customer's others
+SHOPS_PER_PART = 1000  # shops in one list of a customer's shops
+PAIRS_PER_SHARE = 16_000_000  # pairs of shops with a common customer that a task counts, on average
 
 
 def shop_monthly_customers(pays: DataFrame) -> DataFrame:
@@ -80,24 +84,27 @@ def related_shops(pays: DataFrame, k: int = 10, shops_per_part: int = SHOPS_PER_
     """For every shop the ``k`` others with which it shares most paying customers, ties to
     the smaller id.
 
-    A customer's shops are joined with each other and counted at once, before the shuffle.
-    Customers of very many shops are split, so that no task pairs all of them."""
-    paid = pays.where(F.col("shop_id").isNotNull()).select("user_id", "shop_id").distinct()
+    Shops are dealt out in shares.  Each share gets, for every customer of its shops, the list
+    of all shops where that customer paid, and counts and ranks its pairs at once: lists are
+    shuffled, not pairs, of which there are many times more.  The number of shares follows from
+    the number of pairs.  Customers of very many shops have their lists split."""
+    paid = pays.where(F.col("shop_id").isNotNull()).select("user_id", F.col("shop_id").cast("long")).distinct()
     sizes = paid.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = sizes.agg(F.sum(F.col("n").cast("double") * F.col("n"))).first()[0] or 0
+    shares = max(int(pays.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / PAIRS_PER_SHARE))
     parts = F.ceil(F.col("n") / shops_per_part).cast("int")
     paid = paid.join(sizes.select("user_id", parts.alias("parts")), "user_id")
-    one = paid.select("user_id", F.pmod(F.xxhash64("shop_id"), "parts").cast("int").alias("part"), F.col("shop_id").alias("a"))
-    other = paid.select("user_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("shop_id").alias("b"))
-    shared = one.join(other, ["user_id", "part"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_users"))
-    both = F.array(
-        F.struct(F.col("a").alias("shop_id"), F.col("b").alias("related_id")),
-        F.struct(F.col("b").alias("shop_id"), F.col("a").alias("related_id")),
-    )
-    order = Window.partitionBy("shop_id").orderBy(F.desc("shared_users"), "related_id")
+
+    def lists(number: Column | int, name: str, shops: str) -> DataFrame:
+        dealt = F.pmod(F.xxhash64("shop_id"), number).cast("int").alias(name)
+        return paid.groupBy("user_id", dealt).agg(F.collect_list("shop_id").alias(shops))
+
+    met = lists(F.lit(shares), "share", "own").join(lists(F.col("parts"), "part", "others"), "user_id")
     return (
-        shared.select(F.inline(both), "shared_users")
-        .withColumn("position", F.row_number().over(order))
-        .where(F.col("position") <= k)
+        met.select("share", "own", "others")
+        .repartitionById(shares, "share")
+        .select("own", "others")
+        .mapInArrow(lambda rows: most_shared(rows, k), "shop_id long, related_id long, shared_users long, position int")
     )
 
 
