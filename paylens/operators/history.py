@@ -111,7 +111,7 @@ def history_last_per_day(shops: DataFrame, pays: DataFrame) -> DataFrame:
     known = pays.join(shops.select("shop_id"), "shop_id", "left_semi")
     dated = known.select("user_id", "shop_id", "seq", date_prefix("pay_time").alias("pay_date"), parse_ts19("pay_time").alias("pay_time"))
     last = (
-        deal_out(dated.where(F.col("pay_date").isNotNull()), *HISTORY_KEYS)
+        deal_out(dated.where(F.col("pay_date").isNotNull()), *HISTORY_KEYS, rows=pays.count())
         .groupBy(*HISTORY_KEYS)
         .agg(F.max_by("shop_id", "seq").alias("shop_id"), F.max_by("pay_time", "seq").alias("pay_time"), F.max("seq").alias("seq"))
     )
@@ -125,19 +125,20 @@ def upsert_history(spark: SparkSession, root: str, records: DataFrame) -> None:
     loads.add(last_per_day(records).sortWithinPartitions(*HISTORY_KEYS), root, SEARCHABLE)
 
 
-def _by_user(records: DataFrame) -> DataFrame:
+def _by_user(records: DataFrame, rows: int) -> DataFrame:
     """Each user in one file, where the rows of few users share a row group."""
-    return records.select(*HISTORY_COLUMNS).repartition("user_id").sortWithinPartitions(*HISTORY_KEYS)
+    return deal_out(records.select(*HISTORY_COLUMNS), "user_id", rows=rows).sortWithinPartitions(*HISTORY_KEYS)
 
 
-def add_history(root: str, records: DataFrame) -> None:
-    """``upsert_history`` for records that hold each user and day once."""
-    loads.add(_by_user(records), root, SEARCHABLE)
+def add_history(root: str, records: DataFrame, rows: int = 0) -> None:
+    """``upsert_history`` for records that hold each user and day once.  ``rows`` says how many
+    they are at most; many are sorted in more shares."""
+    loads.add(_by_user(records, rows), root, SEARCHABLE)
 
 
 def compact_history(spark: SparkSession, root: str) -> None:
     """Merge all loads so far into one folder; run it after every few dozen loads."""
-    loads.compact(_by_user(read_history(spark, root)), root, SEARCHABLE)
+    loads.compact(_by_user(read_history(spark, root), 0), root, SEARCHABLE)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:

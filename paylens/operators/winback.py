@@ -34,7 +34,7 @@ def customer_months(pays: DataFrame, views: DataFrame, start: dt.date) -> DataFr
         pays.select("user_id", date_prefix("pay_time").alias("day"), F.lit(True).alias("paid"))
         .unionByName(views.select("user_id", date_prefix("view_time").alias("day"), F.lit(False).alias("paid")))
         .where(F.col("day") < F.lit(start))
-        .transform(deal_out, "user_id")  # serves both aggregates
+        .transform(deal_out, "user_id", rows=pays.count() + views.count())  # serves both aggregates
         .groupBy("user_id", "day")
         .agg(F.count_if("paid").alias("pays"), F.count_if(~F.col("paid")).alias("views"))
     )

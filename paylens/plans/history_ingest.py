@@ -21,7 +21,7 @@ def ingest(
 ) -> DataFrame:
     """Load ``pays`` into the history table at ``table_root``; return the table."""
     write_version(history.history_rejects(shops, pays), rejects_path)
-    history.add_history(table_root, history.history_last_per_day(shops, pays))
+    history.add_history(table_root, history.history_last_per_day(shops, pays), pays.count())
     return history.read_history(spark, table_root)
 
 

@@ -10,11 +10,14 @@ without the setting gets a folder of its own.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_SHARE = 1_000_000  # a task sorts or aggregates them in some 350 MB
+
 
 def local_session(
     cores: int = 8, shuffle_partitions: int | None = None, extra: dict[str, str] | None = None
@@ -63,7 +66,9 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def deal_out(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` dealt out by ``keys`` in ``spark.sql.shuffle.partitions`` shares.  Adaptive
-    execution does not merge these, so aggregates over nearly unique keys stay small."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def deal_out(df: DataFrame, *keys: str, rows: int = 0) -> DataFrame:
+    """``df`` dealt out by ``keys`` in ``spark.sql.shuffle.partitions`` shares, or more if it
+    has so many ``rows``, so that a share does not grow with the table.  Adaptive execution
+    does not merge these, so aggregates over nearly unique keys stay small."""
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, math.ceil(rows / ROWS_PER_SHARE)), *keys)

@@ -3,7 +3,9 @@ row has a key of its own; rows are shuffled first and aggregated in the shares o
 
 import datetime as dt
 
+from paylens import session
 from paylens.operators import history, merchants, monitoring, winback
+from paylens.plans import history_ingest
 
 PAY = "seq long, user_id long, shop_id long, pay_time string"
 VIEW = "seq long, user_id long, shop_id long, view_time string"
@@ -42,3 +44,14 @@ def test_repeated_log_rows_are_found_in_one_shuffle(spark):
     faults = monitoring.log_faults(log, spark.createDataFrame([(1,)], "shop_id long"), "pay")
     _before_shuffle(faults, "user_id")
     assert {r.seq: r.repeated for r in faults.collect()} == {1: False, 2: True, 3: False}
+
+
+def test_longer_logs_are_dealt_out_in_more_shares(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_SHARE", 10)
+    pays = spark.range(200).selectExpr("id as seq", "id as user_id", "1L as shop_id", "'2016-01-01 10:00:00' as pay_time")
+    shops = spark.range(1, 2).selectExpr("id as shop_id", "'a' as city_name", "'b' as cate_2_name", "2 as per_pay")
+    plan = history.history_last_per_day(shops, pays)._jdf.queryExecution().executedPlan().toString()
+    assert ", 20), REPARTITION_BY_NUM" in plan
+    root = session.fresh_path(spark, "history-shares")
+    table = history_ingest.ingest(spark, shops, pays, f"{root}/t", f"{root}/r")
+    assert table.count() == 200 and len(table.inputFiles()) > 8  # the session's shuffle partitions
