@@ -138,7 +138,7 @@ def add_history(root: str, records: DataFrame, rows: int = 0) -> None:
 
 def compact_history(spark: SparkSession, root: str) -> None:
     """Merge all loads so far into one folder; run it after every few dozen loads."""
-    loads.compact(_by_user(read_history(spark, root), 0), root, SEARCHABLE)
+    loads.compact(_by_user(read_history(spark, root), loads.read(spark, root).count()), root, SEARCHABLE)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:

@@ -55,3 +55,6 @@ def test_longer_logs_are_dealt_out_in_more_shares(spark, monkeypatch):
     root = session.fresh_path(spark, "history-shares")
     table = history_ingest.ingest(spark, shops, pays, f"{root}/t", f"{root}/r")
     assert table.count() == 200 and len(table.inputFiles()) > 8  # the session's shuffle partitions
+    history.compact_history(spark, f"{root}/t")
+    assert len(history.read_history(spark, f"{root}/t").inputFiles()) > 8
+    assert [r.seq for r in history.history_range(spark, f"{root}/t", 7, "2016-01-01", "2016-01-02").collect()] == [7]
